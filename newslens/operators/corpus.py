@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def chronological_split(
     """Add ``split``: the first floor(cuts[0]*n) rows in ``order`` are the first
     name, rows up to floor(cuts[1]*n) the second, the rest the third."""
     n = df.count()
-    lo, hi = int(cuts[0] * n), int(cuts[1] * n)
+    # Exact cut points: floor(cut * n) with the cut read as the decimal it is written as.
+    lo, hi = (int(Fraction(str(c)) * n) for c in cuts)
     ranked = ordered_index(df, order, name="_pos")
     split = F.when(F.col("_pos") <= lo, names[0]).when(F.col("_pos") <= hi, names[1]).otherwise(names[2])
     return ranked.withColumn("split", split).drop("_pos")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newslens.functions import parse_published, parse_spanish_date, url_category as url_segment
 from newslens.operators import corpus as C
 from newslens.operators.rank import ordered_index
+from newslens.plans import sql_parts as sql
 from newslens.sources import read_table
 
 
@@ -132,3 +133,136 @@ def label_index(spark: SparkSession, root: str) -> DataFrame:
     )
     ranked = ordered_index(counts, [F.desc("count"), F.asc("label")], name="_pos")
     return ranked.select("label", (F.col("_pos") - 1).cast("int").alias("id"), "count")
+
+
+# Reference SQL (DuckDB) of the corpus queries, over the tables as views.
+
+URL_CATEGORY_SQL = f"""
+SELECT article_id, url, {sql.url_category('url')} AS category FROM news_articles
+"""
+
+PARSE_PUBLISHED_SQL = f"""
+SELECT article_id, published, {sql.published_ts('s')} AS published_ts
+FROM (SELECT *, {sql.trim_ws('published')} AS s FROM news_articles)
+"""
+
+PARSE_SPANISH_DATE_SQL = rf"""
+WITH p AS (
+    SELECT article_id, date_label,
+           regexp_extract(s, '^(\d{{1,2}}) +de +(\p{{L}}+) +de +(\d{{4}})$', ['d', 'm', 'y']) AS g,
+           regexp_full_match(s, '(\d{{1,2}}) +de +(\p{{L}}+) +de +(\d{{4}})') AS ok
+    FROM (SELECT *, lower({sql.trim_ws('date_label')}) AS s FROM news_articles)
+)
+SELECT article_id, date_label,
+       CASE WHEN ok THEN try(make_date(CAST(g.y AS INT), CASE g.m
+            WHEN 'enero' THEN 1 WHEN 'febrero' THEN 2 WHEN 'marzo' THEN 3 WHEN 'abril' THEN 4
+            WHEN 'mayo' THEN 5 WHEN 'junio' THEN 6 WHEN 'julio' THEN 7 WHEN 'agosto' THEN 8
+            WHEN 'septiembre' THEN 9 WHEN 'setiembre' THEN 9 WHEN 'octubre' THEN 10
+            WHEN 'noviembre' THEN 11 WHEN 'diciembre' THEN 12 END, CAST(g.d AS INT))) END AS day
+FROM p
+"""
+
+ARTICLES_IN_YEAR_SQL = f"""
+SELECT article_id, outlet, url, title, body, published_ts
+FROM (SELECT *, {sql.published_ts('s')} AS published_ts
+      FROM (SELECT *, {sql.trim_ws('published')} AS s FROM news_articles))
+WHERE published_ts >= TIMESTAMP '2020-01-01' AND published_ts < TIMESTAMP '2021-01-01'
+"""
+
+ARTICLES_BETWEEN_DATES_SQL = f"""
+SELECT article_id, published_ts
+FROM (SELECT *, {sql.published_ts('s')} AS published_ts
+      FROM (SELECT *, {sql.trim_ws('published')} AS s FROM news_articles))
+WHERE CAST(published_ts AS DATE) BETWEEN DATE '2019-10-04' AND DATE '2019-12-13'
+"""
+
+VALID_TEXT_ROWS_SQL = """
+SELECT 'news_articles' AS source, article_id AS id, body AS text FROM news_articles WHERE body IS NOT NULL
+UNION ALL
+SELECT 'article_comments', comment_id, comment_text FROM article_comments WHERE comment_text IS NOT NULL
+"""
+
+FREQUENT_CATEGORIES_SQL = f"""
+WITH c AS (SELECT DISTINCT article_id, {sql.url_category('url')} AS category FROM news_articles)
+SELECT article_id, category FROM c
+WHERE category IN (SELECT category FROM c WHERE category IS NOT NULL GROUP BY category HAVING count(*) > 1000)
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+SELECT category, count(*) AS articles,
+       row_number() OVER (ORDER BY count(*) DESC, category ASC NULLS LAST) AS rank
+FROM (SELECT {sql.url_category('url')} AS category FROM news_articles)
+GROUP BY category
+"""
+
+DAILY_COUNTS_SQL = f"""
+WITH {sql.DATED_ARTICLES}
+SELECT day, count(*) AS articles FROM dated WHERE day IS NOT NULL GROUP BY day
+"""
+
+CORPUS_SIZE_SQL = """
+SELECT 'news_articles' AS source, 'all' AS part, count(*) AS rows, count(body) AS texts,
+       count(DISTINCT article_id) AS ids FROM news_articles
+UNION ALL
+SELECT 'article_comments', 'all', count(*), count(comment_text), count(DISTINCT comment_id) FROM article_comments
+UNION ALL
+SELECT 'article_comments', split, count(*), count(comment_text), count(DISTINCT comment_id)
+FROM article_comments GROUP BY split
+"""
+
+FIRST_ARTICLES_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY article_id) AS position, article_id, outlet, title, body
+    FROM (SELECT DISTINCT * FROM news_articles)
+) WHERE position <= 1000
+"""
+
+ASSIGN_SLICES_SQL = f"""
+WITH {sql.DATED_ARTICLES}
+SELECT d.article_id, t.slice_id, d.day
+FROM dated d JOIN time_slices t ON d.day BETWEEN t.start_date AND t.end_date
+"""
+
+SLICE_COUNTS_SQL = f"""
+WITH {sql.DATED_ARTICLES}
+SELECT t.slice_id, t.label, count(DISTINCT d.article_id) AS articles
+FROM time_slices t LEFT JOIN dated d ON d.day BETWEEN t.start_date AND t.end_date
+GROUP BY t.slice_id, t.label
+"""
+
+# The split cut points: n kept rows in (date, id) order, the first
+# floor(0.15 n) 'valid', up to floor(0.30 n) 'test', the rest 'train'.
+_SPLIT_BY_POSITION = """
+CASE WHEN pos <= floor(0.15 * n) THEN 'valid' WHEN pos <= floor(0.30 * n) THEN 'test' ELSE 'train' END
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH {sql.DATED_ARTICLES},
+kept AS (SELECT article_id, published_ts FROM dated WHERE published_ts IS NOT NULL),
+pos AS (SELECT article_id, row_number() OVER (ORDER BY published_ts, article_id) AS pos,
+               count(*) OVER () AS n FROM kept)
+SELECT article_id, {_SPLIT_BY_POSITION} AS split FROM pos
+"""
+
+NEWS_CATEGORY_DATASET_SQL = f"""
+WITH {sql.DATED_ARTICLES},
+cat AS (SELECT *, {sql.url_category('url')} AS category FROM dated),
+top7 AS (SELECT category FROM cat WHERE category IS NOT NULL GROUP BY category
+         ORDER BY count(*) DESC, category LIMIT 7),
+kept AS (SELECT article_id, category, published_ts FROM cat
+         WHERE category IN (SELECT category FROM top7) AND length(body) > 5 AND published_ts IS NOT NULL),
+pos AS (SELECT *, row_number() OVER (ORDER BY published_ts, article_id) AS pos, count(*) OVER () AS n FROM kept)
+SELECT article_id, category, published_ts, {_SPLIT_BY_POSITION} AS split FROM pos
+"""
+
+LABEL_INDEX_SQL = f"""
+WITH {sql.DATED_ARTICLES},
+cat AS (SELECT *, {sql.url_category('url')} AS category FROM dated),
+top7 AS (SELECT category FROM cat WHERE category IS NOT NULL GROUP BY category
+         ORDER BY count(*) DESC, category LIMIT 7),
+kept AS (SELECT article_id, category, published_ts FROM cat
+         WHERE category IN (SELECT category FROM top7) AND length(body) > 5 AND published_ts IS NOT NULL),
+pos AS (SELECT *, row_number() OVER (ORDER BY published_ts, article_id) AS pos, count(*) OVER () AS n FROM kept),
+train AS (SELECT category AS label, count(*) AS count FROM pos WHERE pos > floor(0.30 * n) GROUP BY category)
+SELECT label, CAST(row_number() OVER (ORDER BY count DESC, label) - 1 AS INT) AS id, count FROM train
+"""

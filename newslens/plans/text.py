@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newslens.operators import entities as E
 from newslens.operators import text as T
 from newslens.operators.corpus import unique_rows
+from newslens.plans import sql_parts as sql
 from newslens.sources import read_table
 
 
@@ -79,3 +80,43 @@ def entity_token_tags(spark: SparkSession, root: str) -> DataFrame:
     """B-/I- entity tags of the tokens inside gazetteer spans."""
     docs = unique_articles(spark, root)
     return E.token_tags(docs, E.entity_mentions(docs, read_table(spark, root, "entity_gazetteer")))
+
+
+# Reference SQL (DuckDB) of the annotation queries, over the tables as views.
+
+TOKENIZE_ARTICLES_SQL = f"""
+SELECT article_id, CAST(generate_subscripts(t, 1) - 1 AS INT) AS pos, unnest(t) AS token
+FROM (SELECT article_id, {sql.tokens('body')} AS t
+      FROM (SELECT DISTINCT article_id, body FROM news_articles WHERE body IS NOT NULL))
+"""
+
+_NORMALIZED = rf"""list_transform(list_filter({sql.tokens('body')}, lambda t: regexp_matches(t, '[\p{{L}}\p{{M}}\p{{N}}]')),
+                              lambda t: lower(t))"""
+
+NORMALIZED_TOKENS_SQL = f"""
+SELECT article_id, {_NORMALIZED} AS tokens
+FROM (SELECT DISTINCT article_id, body FROM news_articles WHERE body IS NOT NULL)
+"""
+
+STOPWORD_SET_SQL = f"""
+SELECT DISTINCT w AS word FROM (
+    SELECT lower({sql.trim_ws('word')}) AS w FROM word_tags
+    WHERE lang = 'es' AND tag IN ('ADP', 'DET', 'PRON', 'CCONJ', 'SCONJ', 'AUX')
+) WHERE w <> ''
+"""
+
+NOUNS_BY_LEXICON_SQL = f"""
+WITH a AS (
+    SELECT a.article_id, coalesce(o.lang, 'es') AS lang, {_NORMALIZED} AS tokens
+    FROM (SELECT DISTINCT article_id, outlet, body FROM news_articles WHERE body IS NOT NULL) a
+    LEFT JOIN news_outlets o ON lower(trim(a.outlet)) = o.outlet
+),
+t AS (SELECT article_id, lang, generate_subscripts(tokens, 1) AS pos, unnest(tokens) AS token FROM a),
+nouns AS (SELECT DISTINCT lang, word FROM word_tags WHERE tag = 'NOUN')
+SELECT a.article_id, coalesce(n.nouns, '') AS nouns
+FROM a LEFT JOIN (
+    SELECT t.article_id, string_agg(t.token, ' ' ORDER BY t.pos) AS nouns
+    FROM t JOIN nouns ON t.lang = nouns.lang AND t.token = nouns.word
+    GROUP BY t.article_id
+) n ON a.article_id = n.article_id
+"""
