@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newslens.functions import parse_published
 from newslens.operators import pageviews as V
 from newslens.operators.corpus import outlet_slug
-from newslens.sources.tables import SCHEMAS
+from newslens.sources.tables import SCHEMA_DDL
 from newslens.streaming.upsert import upsert_partitions
 
 ARTICLE_OUT = ["article_id", "outlet", "url", "title", "body", "published_ts", "crawled_at"]
@@ -40,7 +40,7 @@ def ingest_articles(
     the state only keeps ``delay`` worth of ids. The session time zone should be
     UTC, since event time is a zoned timestamp.
     """
-    reader = spark.readStream.schema(SCHEMAS["news_articles"])
+    reader = spark.readStream.schema(SCHEMA_DDL["news_articles"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(source).withColumn("_event", F.col("crawled_at").cast("timestamp"))
@@ -76,7 +76,7 @@ def count_outlet_days(
 ) -> StreamingQuery:
     """Stream (outlet, day, article_id) keys of on-time rows to ``out/keys`` and late rows
     to ``out/late``. A row is on time when crawled before midnight of day + 8."""
-    reader = spark.readStream.schema(SCHEMAS["news_articles"])
+    reader = spark.readStream.schema(SCHEMA_DDL["news_articles"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = (
@@ -117,7 +117,7 @@ def merge_pageview_stream(
 ) -> StreamingQuery:
     """Upsert each micro-batch of deliveries into the current page-view table (partitioned
     by day); rows with an unparsable timestamp go to ``rejected``."""
-    reader = spark.readStream.schema(SCHEMAS["pageview_log"])
+    reader = spark.readStream.schema(SCHEMA_DDL["pageview_log"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(source)
