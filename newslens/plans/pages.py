@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators import pages as W
 from newslens.operators.corpus import unique_rows
+from newslens.plans import sql_parts as sql
 from newslens.sources import read_table
 
 
@@ -28,3 +29,31 @@ def search_pages(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """BM25 top pages of the same language for each reader question."""
     q = unique_rows(read_table(spark, root, "reader_questions"), "question_id")
     return W.bm25_search(q.select("question_id", "lang", "question"), page_fields(spark, root), k)
+
+
+# Reference SQL (DuckDB) of the page queries, over the tables as views.
+
+PAGE_REVISION_UPSERT_SQL = f"""
+WITH {sql.CURRENT_PAGES}
+SELECT page_id, revision_id, lang, title, url, html, links, images, revised_at FROM current_pages
+"""
+
+_FIELDS = rf"""fields AS (
+    SELECT page_id, lang,
+           CASE WHEN regexp_matches(html, '(?is)<title[^>]*>.*?</title>')
+                THEN trim({sql.trim_ws("regexp_extract(html, '(?is)<title[^>]*>(.*?)</title>', 1)")}) END AS title,
+           {sql.plain_content('html')} AS content,
+           CAST(len(coalesce(links, [])) AS INT) AS n_links,
+           CAST(len(coalesce(images, [])) AS INT) AS n_images
+    FROM current_pages
+)"""
+
+PAGE_FIELDS_SQL = f"""
+WITH {sql.CURRENT_PAGES}, {_FIELDS}
+SELECT * FROM fields
+"""
+
+PAGE_SUMMARY_SQL = f"""
+WITH {sql.CURRENT_PAGES}, {_FIELDS}
+SELECT page_id, {sql.leading_sentences("coalesce(content, '')", 2)} AS summary FROM fields
+"""

@@ -11,6 +11,7 @@ from newslens.functions import log_scale, pageview_day as view_day
 from newslens.operators import entities as E
 from newslens.operators import pageviews as V
 from newslens.operators.corpus import unique_rows, with_published
+from newslens.plans import sql_parts as sql
 from newslens.sources import read_table
 
 
@@ -93,3 +94,59 @@ def entity_visibility_popularity(
         log_scale("visibility").alias("log_visibility"),
         log_scale("popularity").alias("log_popularity"),
     )
+
+
+# Reference SQL (DuckDB) of the page-view queries, over the tables as views.
+
+PAGEVIEW_DAY_SQL = f"""
+SELECT fetch_id, timestamp, {sql.compact_day('timestamp')} AS day FROM pageview_log
+"""
+
+PAGEVIEW_LOG_UPSERT_SQL = f"""
+WITH {sql.CURRENT_VIEWS}
+SELECT * FROM current_views
+"""
+
+_IN_RANGE = """project = 'es.encyclo' AND access = 'all-access' AND agent = 'all-agents'
+      AND day BETWEEN DATE '2020-01-01' AND DATE '2020-10-30'"""
+
+PAGEVIEW_SERIES_SQL = f"""
+WITH {sql.CURRENT_VIEWS}
+SELECT article, CAST(date_trunc('month', day) AS DATE) AS period, sum(views)::BIGINT AS views
+FROM current_views WHERE {_IN_RANGE}
+GROUP BY article, period
+"""
+
+_RANKED = f"""WITH {sql.CURRENT_VIEWS},
+sums AS (SELECT project, day, article, sum(views)::BIGINT AS views FROM current_views
+         WHERE access = 'all-access' AND agent = 'all-agents' GROUP BY project, day, article),
+ranked AS (SELECT project, day, CAST(row_number() OVER (PARTITION BY project, day
+                  ORDER BY views DESC, article COLLATE "binary") AS INT) AS rank, article, views FROM sums)"""
+
+TOP_PAGES_SQL = f"""
+{_RANKED}
+SELECT * FROM ranked WHERE rank <= 1000
+"""
+
+RANK_RANGE_PAGES_SQL = f"""
+{_RANKED}
+SELECT * FROM ranked WHERE rank - 1 >= 2 AND rank - 1 < 12
+"""
+
+STACK_SERIES_SQL = f"""
+WITH {sql.CURRENT_VIEWS},
+daily AS (SELECT article, day, sum(views)::BIGINT AS views FROM current_views WHERE {_IN_RANGE} GROUP BY article, day),
+top2 AS (SELECT article, row_number() OVER (ORDER BY sum(views) DESC, article) AS r FROM daily GROUP BY article),
+a AS (SELECT day, views FROM daily WHERE article = (SELECT article FROM top2 WHERE r = 1)),
+b AS (SELECT day, views FROM daily WHERE article = (SELECT article FROM top2 WHERE r = 2))
+SELECT coalesce(a.day, b.day) AS day, a.views AS views_a, b.views AS views_b
+FROM a FULL OUTER JOIN b ON a.day = b.day
+"""
+
+ENTITY_POPULARITY_SQL = f"""
+WITH {sql.CURRENT_VIEWS},
+names AS (SELECT DISTINCT name AS entity FROM entity_gazetteer WHERE label = 'PER'),
+totals AS (SELECT article, sum(views) AS total FROM current_views WHERE {_IN_RANGE} GROUP BY article)
+SELECT entity, CAST(coalesce(total, 1) AS BIGINT) AS popularity
+FROM names LEFT JOIN totals ON replace(names.entity, ' ', '_') = totals.article
+"""

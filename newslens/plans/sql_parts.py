@@ -49,3 +49,47 @@ DATED_ARTICLES = f"""dated AS (
            CAST({published_ts('a.s')} AS DATE) AS day
     FROM (SELECT DISTINCT *, {trim_ws('published')} AS s FROM news_articles) a
 )"""
+
+
+def compact_day(ts: str) -> str:
+    """Leading 'yyyyMMdd' of a text to a date, or null."""
+    d = f"substr({ts}, 1, 8)"
+    return rf"""CASE WHEN regexp_full_match({d}, '\d{{8}}') THEN try(make_date(
+        CAST(substr({d}, 1, 4) AS INT), CAST(substr({d}, 5, 2) AS INT), CAST(substr({d}, 7, 2) AS INT))) END"""
+
+
+# The merged page-view table: rows with a 10-digit timestamp of a valid day,
+# one per (project, article, access, agent, day), the latest fetch winning.
+CURRENT_VIEWS = f"""current_views AS (
+    SELECT project, article, access, agent, day, views, fetched_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY project, article, access, agent, day
+                                     ORDER BY fetched_at DESC, fetch_id DESC, views DESC) AS _r
+        FROM (SELECT DISTINCT *, CASE WHEN regexp_full_match(timestamp, '\\d{{10}}') THEN {compact_day('timestamp')} END AS day
+              FROM pageview_log)
+        WHERE day IS NOT NULL)
+    WHERE _r = 1
+)"""
+
+# The current revision of every page: latest revised_at, then larger revision_id.
+CURRENT_PAGES = """current_pages AS (
+    SELECT * EXCLUDE (_r) FROM (
+        SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY revised_at DESC, revision_id DESC) AS _r
+        FROM (SELECT DISTINCT * FROM encyclopedia_pages))
+    WHERE _r = 1
+)"""
+
+
+def plain_content(html: str) -> str:
+    """Page text: script and style elements dropped, tags removed, white space collapsed."""
+    no_code = rf"regexp_replace({html}, '(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>', ' ', 'g')"
+    no_tags = rf"regexp_replace({no_code}, '<[^>]*>|<[^>]*$', ' ', 'g')"
+    collapsed = rf"regexp_replace({no_tags}, '[\s\p{{Z}}]+', ' ', 'g')"
+    return f"regexp_replace({collapsed}, '^ | $', '', 'g')"
+
+
+def leading_sentences(text: str, n: int) -> str:
+    """The first ``n`` sentences of single-spaced text joined by one space;
+    a sentence ends after a run of . ? ! followed by a space."""
+    parts = f"string_split(regexp_replace({text}, '([.?!])( )', '\\1' || chr(1) || '\\2', 'g'), chr(1))"
+    kept = f"list_filter(list_transform({parts}, lambda s: {trim_ws('s')}), lambda s: s <> '')"
+    return f"array_to_string({kept}[1:{n}], ' ')"
