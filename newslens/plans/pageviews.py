@@ -150,3 +150,20 @@ totals AS (SELECT article, sum(views) AS total FROM current_views WHERE {_IN_RAN
 SELECT entity, CAST(coalesce(total, 1) AS BIGINT) AS popularity
 FROM names LEFT JOIN totals ON replace(names.entity, ' ', '_') = totals.article
 """
+
+ENTITY_VISIBILITY_POPULARITY_SQL = f"""
+WITH {sql.DATED_ARTICLES},
+docs AS (SELECT article_id, {sql.tokens('body')} AS t FROM dated
+         WHERE body IS NOT NULL AND published_ts >= TIMESTAMP '2020-01-01' AND published_ts < TIMESTAMP '2021-01-01'),
+{sql.entity_mentions('docs')},
+{sql.CURRENT_VIEWS},
+top AS (
+    SELECT entity, count(*) AS visibility FROM mentions
+    WHERE label = 'PER' AND len(string_split(entity, ' ')) BETWEEN 2 AND 4
+    GROUP BY entity ORDER BY visibility DESC, entity COLLATE "binary" LIMIT 50
+),
+totals AS (SELECT article, sum(views) AS total FROM current_views WHERE {_IN_RANGE} GROUP BY article)
+SELECT entity, visibility, CAST(coalesce(total, 1) AS BIGINT) AS popularity,
+       ln(visibility) AS log_visibility, ln(coalesce(total, 1)) AS log_popularity
+FROM top LEFT JOIN totals ON replace(top.entity, ' ', '_') = totals.article
+"""

@@ -93,3 +93,45 @@ def leading_sentences(text: str, n: int) -> str:
     parts = f"string_split(regexp_replace({text}, '([.?!])( )', '\\1' || chr(1) || '\\2', 'g'), chr(1))"
     kept = f"list_filter(list_transform({parts}, lambda s: {trim_ws('s')}), lambda s: s <> '')"
     return f"array_to_string({kept}[1:{n}], ' ')"
+
+
+def entity_mentions(docs: str) -> str:
+    """CTEs ending in ``mentions(article_id, start, end, entity, label)``: greedy
+    longest-first, non-overlapping gazetteer spans over the token lists of
+    ``docs(article_id, t)``, found by following each kept span to the first
+    candidate starting at or after its end."""
+    return f"""names AS (
+    SELECT DISTINCT name, len({tokens('name')}) AS n FROM entity_gazetteer
+    WHERE array_to_string({tokens('name')}, ' ') = name
+),
+lens AS (SELECT DISTINCT n FROM names),
+grams AS (
+    SELECT d.article_id, l.n AS len,
+           unnest(list_transform(range(1, len(d.t) - l.n + 2), lambda i: array_to_string(d.t[i:i + l.n - 1], ' '))) AS g,
+           unnest(range(0, len(d.t) - l.n + 1)) AS start
+    FROM {docs} d, lens l
+),
+best AS (
+    SELECT g.article_id, g.start, max(g.len) AS len
+    FROM grams g JOIN names ON names.n = g.len AND names.name = g.g GROUP BY g.article_id, g.start
+),
+nxt AS (
+    SELECT a.article_id, a.start, a.len, min(b.start) AS next_start
+    FROM best a LEFT JOIN best b ON a.article_id = b.article_id AND b.start >= a.start + a.len
+    GROUP BY a.article_id, a.start, a.len
+),
+walk AS (
+    WITH RECURSIVE w AS (
+        SELECT * FROM nxt WHERE (article_id, start) IN (SELECT (article_id, min(start)) FROM best GROUP BY article_id)
+        UNION ALL
+        SELECT n.* FROM w JOIN nxt n ON n.article_id = w.article_id AND n.start = w.next_start
+    ) SELECT * FROM w
+),
+spans AS (
+    SELECT w.article_id, CAST(w.start AS INT) AS start, CAST(w.start + w.len AS INT) AS "end", g.g AS entity
+    FROM walk w JOIN grams g ON g.article_id = w.article_id AND g.start = w.start AND g.len = w.len
+),
+mentions AS (
+    SELECT s.article_id, s.start, s."end", s.entity, l.label
+    FROM spans s JOIN (SELECT DISTINCT name, label FROM entity_gazetteer) l ON l.name = s.entity
+)"""

@@ -120,3 +120,58 @@ FROM a LEFT JOIN (
     GROUP BY t.article_id
 ) n ON a.article_id = n.article_id
 """
+
+_TOKEN_DOCS = f"(SELECT article_id, {sql.tokens('body')} AS t FROM (SELECT DISTINCT article_id, body FROM news_articles WHERE body IS NOT NULL))"
+
+ENTITY_MENTIONS_SQL = f"""
+WITH {sql.entity_mentions(_TOKEN_DOCS)}
+SELECT * FROM mentions
+"""
+
+PERSON_NAMES_SQL = f"""
+WITH {sql.entity_mentions(_TOKEN_DOCS)}
+SELECT article_id, start, "end", entity FROM mentions
+WHERE label = 'PER' AND len(string_split(entity, ' ')) BETWEEN 2 AND 4
+"""
+
+ENTITY_VISIBILITY_SQL = f"""
+WITH {sql.entity_mentions(_TOKEN_DOCS)}
+SELECT entity, label, count(*) AS mentions FROM mentions GROUP BY entity, label
+"""
+
+DISTINCT_ENTITIES_SQL = f"""
+WITH {sql.entity_mentions(_TOKEN_DOCS)}
+SELECT label, count(DISTINCT entity) AS names FROM mentions GROUP BY label
+UNION ALL
+SELECT 'ALL', count(DISTINCT entity) FROM mentions
+"""
+
+TOP_ENTITIES_SQL = f"""
+WITH {sql.entity_mentions(_TOKEN_DOCS)}
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, entity COLLATE "binary") AS INT) AS rank,
+           entity, count(*) AS mentions
+    FROM mentions WHERE label = 'PER' AND len(string_split(entity, ' ')) BETWEEN 2 AND 4
+    GROUP BY entity
+) WHERE rank <= 50
+"""
+
+ENTITY_TOKEN_TAGS_SQL = f"""
+WITH {sql.entity_mentions(_TOKEN_DOCS)},
+spans1 AS (SELECT article_id, start, "end", min(label) AS label FROM mentions GROUP BY article_id, start, "end"),
+toks AS (SELECT article_id, CAST(generate_subscripts(t, 1) - 1 AS INT) AS pos, unnest(t) AS token FROM {_TOKEN_DOCS})
+SELECT t.article_id, t.pos, t.token, CASE WHEN t.pos = s.start THEN 'B-' ELSE 'I-' END || s.label AS tag
+FROM toks t JOIN spans1 s ON s.article_id = t.article_id AND t.pos >= s.start AND t.pos < s."end"
+"""
+
+SENTENCE_SPLIT_SQL = rf"""
+WITH s AS (
+    SELECT article_id,
+           list_filter(list_transform(string_split(
+               regexp_replace(regexp_replace(body, '([.?!])([\s\p{{Z}}])', '\1' || chr(1) || '\2', 'g'),
+                              '\n[^\S\n]*\n', chr(1), 'g'), chr(1)),
+               lambda x: {sql.trim_ws('x')}), lambda x: x <> '') AS parts
+    FROM (SELECT DISTINCT article_id, body FROM news_articles WHERE body IS NOT NULL)
+)
+SELECT article_id, CAST(generate_subscripts(parts, 1) - 1 AS INT) AS sent_id, unnest(parts) AS sentence FROM s
+"""
