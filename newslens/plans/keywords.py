@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newslens.operators import keywords as K
 from newslens.operators import vectorize as B
 from newslens.operators.text import token_lists
+from newslens.plans import sql_parts as sql
 from newslens.plans.text import unique_articles
 from newslens.sources import read_table
 
@@ -64,3 +65,56 @@ def bag_of_words(spark: SparkSession, root: str, top_n: int = 1) -> DataFrame:
     """Term counts per article over the dictionary pruned of its ``top_n`` most common terms."""
     docs = article_tokens(spark, root)
     return B.bag_of_words(docs, B.term_dictionary(docs, top_n))
+
+
+# Reference SQL (DuckDB) of the keyword and term-weight queries, over the tables as views.
+
+KEYWORD_CANDIDATES_SQL = f"""
+WITH {sql.KEYWORD_CANDIDATES}
+SELECT * FROM candidates
+"""
+
+COOCCURRENCE_PAIRS_SQL = f"""
+WITH {sql.KEYWORD_CANDIDATES}
+SELECT * FROM pairs
+"""
+
+WORD_GRAPH_SQL = f"""
+WITH {sql.KEYWORD_CANDIDATES}
+SELECT * FROM graph
+"""
+
+TEXTRANK_SCORES_SQL = f"""
+WITH {sql.KEYWORD_CANDIDATES}
+SELECT * FROM scores
+"""
+
+TOP_KEYWORDS_SQL = f"""
+WITH {sql.KEYWORD_CANDIDATES}
+SELECT article_id, rank, word, score FROM (
+    SELECT s.article_id, s.word, s.score,
+           CAST(row_number() OVER (PARTITION BY s.article_id ORDER BY round(s.score, 6) DESC, n.first) AS INT) AS rank
+    FROM scores s JOIN nodes n ON n.article_id = s.article_id AND n.word = s.word
+) WHERE rank <= 20
+"""
+
+TERM_DICTIONARY_SQL = f"""
+WITH {sql.NORMALIZED_DOCS}, {sql.dictionary(0)}
+SELECT * FROM dictionary
+"""
+
+TFIDF_WEIGHTS_SQL = f"""
+WITH {sql.NORMALIZED_DOCS}, {sql.dictionary(0)},
+raw AS (
+    SELECT c.article_id, d.term_id, c.count * log2((SELECT count(*) FROM docs) / d.doc_freq) AS w
+    FROM term_counts c JOIN dictionary d ON d.term = c.term
+),
+kept AS (SELECT * FROM raw WHERE w <> 0),
+norms AS (SELECT article_id, sqrt(sum(w * w)) AS norm FROM kept GROUP BY article_id HAVING sqrt(sum(w * w)) > 0)
+SELECT k.article_id, k.term_id, k.w / n.norm AS weight FROM kept k JOIN norms n ON n.article_id = k.article_id
+"""
+
+BAG_OF_WORDS_SQL = f"""
+WITH {sql.NORMALIZED_DOCS}, {sql.dictionary(1)}
+SELECT c.article_id, d.term_id, c.count FROM term_counts c JOIN dictionary d ON d.term = c.term
+"""

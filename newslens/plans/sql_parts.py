@@ -135,3 +135,91 @@ mentions AS (
     SELECT s.article_id, s.start, s."end", s.entity, l.label
     FROM spans s JOIN (SELECT DISTINCT name, label FROM entity_gazetteer) l ON l.name = s.entity
 )"""
+
+
+def sentence_list(text: str) -> str:
+    """Trimmed, non-empty sentences of ``text``: a break after a run of . ? !
+    followed by white space, or at a blank line."""
+    marked = (
+        rf"regexp_replace(regexp_replace({text}, '([.?!])([\s\p{{Z}}])', '\1' || chr(1) || '\2', 'g'), "
+        rf"'\n[^\S\n]*\n', chr(1), 'g')"
+    )
+    return f"list_filter(list_transform(string_split({marked}, chr(1)), lambda x: {trim_ws('x')}), lambda x: x <> '')"
+
+
+# Unique articles with a body and their language: the lang of the outlet,
+# 'es' when the outlet is unknown.
+ARTICLE_LANGS = """langs AS (
+    SELECT a.article_id, coalesce(o.lang, 'es') AS lang, a.body
+    FROM (SELECT DISTINCT article_id, outlet, body FROM news_articles WHERE body IS NOT NULL) a
+    LEFT JOIN news_outlets o ON lower(trim(a.outlet)) = o.outlet
+)"""
+
+# Keyword candidates: per sentence, tokens whose lowercase form is a NOUN of
+# the article's language and not a function word, renumbered from 0.
+KEYWORD_CANDIDATES = f"""{ARTICLE_LANGS},
+sents AS (
+    SELECT article_id, lang, generate_subscripts(p, 1) - 1 AS sent_id, unnest(p) AS sentence
+    FROM (SELECT article_id, lang, {sentence_list('body')} AS p FROM langs)
+),
+toks AS (
+    SELECT article_id, lang, sent_id, generate_subscripts(t, 1) AS tpos, unnest(t) AS token
+    FROM (SELECT article_id, lang, sent_id, {tokens('sentence')} AS t FROM sents)
+),
+nouns AS (SELECT DISTINCT lang, word FROM word_tags WHERE tag = 'NOUN'),
+stops AS (
+    SELECT DISTINCT lang, lower({trim_ws('word')}) AS word FROM word_tags
+    WHERE tag IN ('ADP', 'DET', 'PRON', 'CCONJ', 'SCONJ', 'AUX')
+),
+candidates AS (
+    SELECT article_id, CAST(sent_id AS INT) AS sent_id,
+           CAST(row_number() OVER (PARTITION BY article_id, sent_id ORDER BY tpos) - 1 AS INT) AS pos, token
+    FROM toks t
+    WHERE EXISTS (SELECT 1 FROM nouns n WHERE n.lang = t.lang AND n.word = lower(t.token))
+      AND NOT EXISTS (SELECT 1 FROM stops s WHERE s.lang = t.lang AND s.word = lower(t.token))
+),
+pairs AS (
+    SELECT DISTINCT x.article_id, x.token AS a, y.token AS b
+    FROM candidates x JOIN candidates y
+      ON x.article_id = y.article_id AND x.sent_id = y.sent_id AND y.pos - x.pos BETWEEN 1 AND 3
+),
+graph AS (
+    SELECT article_id, src, dst, CAST(count(*) AS INT) AS weight,
+           count(*) / sum(count(*)) OVER (PARTITION BY article_id, dst) AS norm_weight
+    FROM (SELECT article_id, a AS src, b AS dst FROM pairs
+          UNION ALL SELECT article_id, b, a FROM pairs WHERE a <> b)
+    GROUP BY article_id, src, dst
+),
+nodes AS (
+    SELECT article_id, token AS word, min(sent_id * 1000000 + pos) AS first FROM candidates GROUP BY article_id, token
+),
+step1 AS (
+    SELECT n.article_id, n.word, 0.15 + 0.85 * coalesce(sum(g.norm_weight), 0) AS score
+    FROM nodes n LEFT JOIN graph g ON g.article_id = n.article_id AND g.src = n.word
+    GROUP BY n.article_id, n.word
+),
+scores AS (
+    SELECT n.article_id, n.word, 0.15 + 0.85 * coalesce(sum(g.norm_weight * s.score), 0) AS score
+    FROM nodes n LEFT JOIN graph g ON g.article_id = n.article_id AND g.src = n.word
+    LEFT JOIN step1 s ON s.article_id = g.article_id AND s.word = g.dst
+    GROUP BY n.article_id, n.word
+)"""
+
+# Term statistics over the normalised token lists of unique articles.
+NORMALIZED_DOCS = rf"""docs AS (
+    SELECT article_id,
+           list_transform(list_filter({tokens('body')}, lambda t: regexp_matches(t, '[\p{{L}}\p{{M}}\p{{N}}]')),
+                          lambda t: lower(t)) AS tokens
+    FROM (SELECT DISTINCT article_id, body FROM news_articles WHERE body IS NOT NULL)
+),
+occ AS (SELECT article_id, unnest(tokens) AS term FROM docs),
+term_counts AS (SELECT article_id, term, count(*) AS count FROM occ GROUP BY article_id, term),
+stats AS (SELECT term, count(*) AS doc_freq, sum(count) AS freq FROM term_counts GROUP BY term)"""
+
+
+def dictionary(top_n: int) -> str:
+    """CTE ``dictionary(term, term_id, doc_freq, freq)`` without the ``top_n`` highest doc_freq terms."""
+    return f"""dictionary AS (
+    SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INT) AS term_id, doc_freq, CAST(freq AS BIGINT) AS freq
+    FROM stats WHERE term NOT IN (SELECT term FROM stats ORDER BY doc_freq DESC, term LIMIT {top_n})
+)"""
