@@ -10,6 +10,7 @@ from newslens.operators import classify as L
 from newslens.operators import embeddings as M
 from newslens.operators import naive_bayes as NB
 from newslens.operators.corpus import unique_rows
+from newslens.plans import sql_parts as sql
 from newslens.sources import read_table
 
 
@@ -52,3 +53,47 @@ def comment_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     c = c.select("comment_id", "split", F.col("toxicity").alias("label"), terms("comment_text").alias("terms"))
     model, prior = NB.fit(c.where(F.col("split") == "train"))
     return NB.score(c.where(F.col("split") == "test"), model, prior, "comment_id")
+
+
+# Reference SQL (DuckDB) of the classifier-input queries, over the tables as views.
+
+_TRAIN_VOCAB = f"""comments AS (
+    SELECT comment_id, split, {sql.tokens('comment_text')} AS t
+    FROM (SELECT DISTINCT comment_id, split, comment_text FROM article_comments WHERE comment_text IS NOT NULL)
+),
+counts AS (SELECT token, count(*) AS freq FROM (SELECT unnest(t) AS token FROM comments WHERE split = 'train') GROUP BY token),
+vocab AS (
+    SELECT 0 AS id, '<unk>' AS token, 0::BIGINT AS freq
+    UNION ALL SELECT 1, '<pad>', 0
+    UNION ALL SELECT * FROM (
+        SELECT CAST(row_number() OVER (ORDER BY freq DESC, token) + 1 AS INT), token, freq
+        FROM counts ORDER BY freq DESC, token LIMIT 25000)
+)"""
+
+BUILD_VOCAB_SQL = f"""
+WITH {_TRAIN_VOCAB}
+SELECT CAST(id AS INT) AS id, token, freq FROM vocab
+"""
+
+ENCODE_TOKENS_SQL = f"""
+WITH {_TRAIN_VOCAB},
+toks AS (SELECT comment_id, generate_subscripts(t, 1) AS pos, unnest(t) AS token FROM comments),
+ids AS (
+    SELECT t.comment_id, list(coalesce(v.id, 0) ORDER BY t.pos) AS ids
+    FROM toks t LEFT JOIN (SELECT id, token FROM vocab WHERE id >= 2) v ON v.token = t.token
+    GROUP BY t.comment_id
+)
+SELECT c.comment_id,
+       CAST(list_concat(coalesce(i.ids, []), list_transform(range(greatest(5 - len(c.t), 0)), lambda x: 1)) AS INT[]) AS ids,
+       CAST(len(c.t) AS INT) AS length
+FROM comments c LEFT JOIN ids i ON i.comment_id = c.comment_id
+"""
+
+ATTACH_VECTORS_SQL = f"""
+WITH {_TRAIN_VOCAB}, {sql.LOADED_VECTORS}
+SELECT CAST(v.id AS INT) AS id, v.token,
+       CASE WHEN v.id >= 2 AND l.word IS NOT NULL THEN l.vector
+            ELSE CAST(list_transform(range((SELECT n FROM width)), lambda x: 0.0) AS FLOAT[]) END AS vector,
+       v.id >= 2 AND l.word IS NOT NULL AS found
+FROM vocab v LEFT JOIN loaded l ON l.word = v.token
+"""

@@ -223,3 +223,31 @@ def dictionary(top_n: int) -> str:
     SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INT) AS term_id, doc_freq, CAST(freq AS BIGINT) AS freq
     FROM stats WHERE term NOT IN (SELECT term FROM stats ORDER BY doc_freq DESC, term LIMIT {top_n})
 )"""
+
+
+# Loaded word vectors: width is the most common length; rows with a null
+# vector, another length, a null or non-finite element, or a word held by
+# several rows are rejected. ``u`` is the unit vector in double precision.
+LOADED_VECTORS = """widths AS (
+    SELECT len(vector) AS n, count(*) AS c FROM word_vectors WHERE vector IS NOT NULL GROUP BY n
+),
+width AS (SELECT n FROM widths ORDER BY c DESC, n LIMIT 1),
+copies AS (SELECT word, count(*) AS c FROM word_vectors GROUP BY word),
+loaded AS (
+    SELECT v.word, v.vector, sqrt(list_sum(list_transform(CAST(v.vector AS DOUBLE[]), lambda x: x * x))) AS norm
+    FROM word_vectors v JOIN copies USING (word)
+    WHERE v.vector IS NOT NULL AND len(v.vector) = (SELECT n FROM width)
+      AND len(list_filter(v.vector, lambda x: x IS NULL OR NOT isfinite(x))) = 0 AND copies.c = 1
+),
+units AS (
+    SELECT word, CASE WHEN norm > 0 THEN list_transform(CAST(vector AS DOUBLE[]), lambda x: x / norm)
+                      ELSE list_transform(CAST(vector AS DOUBLE[]), lambda x: 0.0) END AS u
+    FROM loaded
+),
+ordered AS (SELECT row_number() OVER (ORDER BY word) - 1 AS j, word FROM loaded)"""
+
+
+def unit_of(v: str) -> str:
+    """A double list scaled to unit length; a zero list stays zero."""
+    n = f"sqrt(list_sum(list_transform({v}, lambda x: x * x)))"
+    return f"CASE WHEN {n} > 0 THEN list_transform({v}, lambda x: x / {n}) ELSE {v} END"
