@@ -97,3 +97,54 @@ SELECT CAST(v.id AS INT) AS id, v.token,
        v.id >= 2 AND l.word IS NOT NULL AS found
 FROM vocab v LEFT JOIN loaded l ON l.word = v.token
 """
+
+LENGTH_BATCHES_SQL = f"""
+WITH {_TRAIN_VOCAB},
+toks AS (SELECT comment_id, generate_subscripts(t, 1) AS pos, unnest(t) AS token FROM comments),
+ids AS (
+    SELECT t.comment_id, list(coalesce(v.id, 0) ORDER BY t.pos) AS ids
+    FROM toks t LEFT JOIN (SELECT id, token FROM vocab WHERE id >= 2) v ON v.token = t.token
+    GROUP BY t.comment_id
+),
+enc AS (
+    SELECT c.comment_id, c.split, len(c.t) AS length,
+           list_concat(coalesce(i.ids, []), list_transform(range(greatest(5 - len(c.t), 0)), lambda x: 1)) AS ids
+    FROM comments c LEFT JOIN ids i ON i.comment_id = c.comment_id
+),
+batched AS (
+    SELECT *, CAST((row_number() OVER (PARTITION BY split ORDER BY length, comment_id) - 1) // 32 AS INT) AS batch FROM enc
+)
+SELECT comment_id, split, batch,
+       CAST(list_concat(ids, list_transform(range(max(len(ids)) OVER (PARTITION BY split, batch) - len(ids)), lambda x: 1)) AS INT[]) AS ids
+FROM batched
+"""
+
+COMMENT_NAIVE_BAYES_SQL = f"""
+WITH c AS (
+    SELECT comment_id, split, toxicity AS label, {sql.word_terms('comment_text')} AS terms
+    FROM (SELECT DISTINCT comment_id, split, toxicity, comment_text FROM article_comments WHERE comment_text IS NOT NULL)
+),
+train_terms AS (SELECT label, unnest(terms) AS term FROM c WHERE split = 'train'),
+vocab AS (SELECT DISTINCT term FROM train_terms),
+v AS (SELECT count(*) AS v FROM vocab),
+totals AS (SELECT sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS t1, sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS t0 FROM train_terms),
+prior AS (
+    SELECT ln(sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) / count(*)) - ln(sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) / count(*)) AS p
+    FROM c WHERE split = 'train'
+),
+weights AS (
+    SELECT term, ln((sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) + 1) / ((SELECT t1 FROM totals) + (SELECT v FROM v)))
+               - ln((sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) + 1) / ((SELECT t0 FROM totals) + (SELECT v FROM v))) AS w
+    FROM train_terms GROUP BY term
+),
+test AS (SELECT comment_id, terms FROM c WHERE split = 'test'),
+sums AS (
+    SELECT t.comment_id, sum(w.w) AS s
+    FROM (SELECT comment_id, unnest(terms) AS term FROM test) t JOIN weights w ON w.term = t.term
+    GROUP BY t.comment_id
+),
+odds AS (SELECT t.comment_id, (SELECT p FROM prior) + coalesce(s.s, 0) AS log_odds FROM test t LEFT JOIN sums s ON s.comment_id = t.comment_id)
+SELECT comment_id, CAST(log_odds > 0 AS INT) AS label,
+       CASE WHEN log_odds > 0 THEN 1 / (1 + exp(-log_odds)) ELSE 1 - 1 / (1 + exp(-log_odds)) END AS score, log_odds
+FROM odds
+"""

@@ -57,3 +57,27 @@ PAGE_SUMMARY_SQL = f"""
 WITH {sql.CURRENT_PAGES}, {_FIELDS}
 SELECT page_id, {sql.leading_sentences("coalesce(content, '')", 2)} AS summary FROM fields
 """
+
+SEARCH_PAGES_SQL = f"""
+WITH {sql.CURRENT_PAGES}, {_FIELDS},
+docs AS (SELECT page_id, lang, {sql.word_terms('content')} AS terms FROM fields),
+tf AS (SELECT page_id, lang, term, count(*) AS tf FROM (SELECT page_id, lang, unnest(terms) AS term FROM docs) GROUP BY ALL),
+lens AS (SELECT page_id, lang, len(terms) AS dl FROM docs),
+corpus AS (SELECT lang, count(*) AS n, avg(dl) AS avgdl FROM lens GROUP BY lang),
+df AS (SELECT lang, term, count(*) AS df FROM tf GROUP BY lang, term),
+q AS (SELECT DISTINCT question_id, lang, unnest(list_distinct({sql.word_terms('question')})) AS term
+      FROM (SELECT DISTINCT question_id, lang, question FROM reader_questions)),
+scored AS (
+    SELECT q.question_id, tf.page_id,
+           sum(ln(1 + (c.n - df.df + 0.5) / (df.df + 0.5)) * tf.tf * 2.2
+               / (tf.tf + 1.2 * (1 - 0.75 + 0.75 * l.dl / c.avgdl))) AS score
+    FROM q JOIN tf ON tf.lang = q.lang AND tf.term = q.term
+    JOIN df ON df.lang = q.lang AND df.term = q.term
+    JOIN corpus c ON c.lang = q.lang JOIN lens l ON l.page_id = tf.page_id
+    GROUP BY q.question_id, tf.page_id
+)
+SELECT question_id, rank, page_id, score FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY question_id ORDER BY score DESC, page_id) AS INT) AS rank
+    FROM scored WHERE score > 0
+) WHERE rank <= 5
+"""

@@ -251,3 +251,11 @@ def unit_of(v: str) -> str:
     """A double list scaled to unit length; a zero list stays zero."""
     n = f"sqrt(list_sum(list_transform({v}, lambda x: x * x)))"
     return f"CASE WHEN {n} > 0 THEN list_transform({v}, lambda x: x / {n}) ELSE {v} END"
+
+
+def word_terms(text: str) -> str:
+    """Lowercased tokens holding a letter, mark or digit."""
+    return (
+        rf"list_transform(list_filter({tokens(text)}, lambda t: regexp_matches(t, '[\p{{L}}\p{{M}}\p{{N}}]')), "
+        rf"lambda t: lower(t))"
+    )
