@@ -38,7 +38,7 @@ WITH {sql.CURRENT_PAGES}
 SELECT page_id, revision_id, lang, title, url, html, links, images, revised_at FROM current_pages
 """
 
-_FIELDS = rf"""fields AS (
+PAGE_FIELDS_CTE = rf"""fields AS (
     SELECT page_id, lang,
            CASE WHEN regexp_matches(html, '(?is)<title[^>]*>.*?</title>')
                 THEN trim({sql.trim_ws("regexp_extract(html, '(?is)<title[^>]*>(.*?)</title>', 1)")}) END AS title,
@@ -49,17 +49,17 @@ _FIELDS = rf"""fields AS (
 )"""
 
 PAGE_FIELDS_SQL = f"""
-WITH {sql.CURRENT_PAGES}, {_FIELDS}
+WITH {sql.CURRENT_PAGES}, {PAGE_FIELDS_CTE}
 SELECT * FROM fields
 """
 
 PAGE_SUMMARY_SQL = f"""
-WITH {sql.CURRENT_PAGES}, {_FIELDS}
+WITH {sql.CURRENT_PAGES}, {PAGE_FIELDS_CTE}
 SELECT page_id, {sql.leading_sentences("coalesce(content, '')", 2)} AS summary FROM fields
 """
 
 SEARCH_PAGES_SQL = f"""
-WITH {sql.CURRENT_PAGES}, {_FIELDS},
+WITH {sql.CURRENT_PAGES}, {PAGE_FIELDS_CTE},
 docs AS (SELECT page_id, lang, {sql.word_terms('content')} AS terms FROM fields),
 tf AS (SELECT page_id, lang, term, count(*) AS tf FROM (SELECT page_id, lang, unnest(terms) AS term FROM docs) GROUP BY ALL),
 lens AS (SELECT page_id, lang, len(terms) AS dl FROM docs),
