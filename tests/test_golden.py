@@ -121,3 +121,22 @@ def test_best_checkpoint(spark):
     rows = X.best_checkpoint(h).orderBy("epoch").collect()
     assert [r.epoch for r in rows if r.saved] == [1, 2, 4]
     assert [r.epoch for r in rows if r.is_best] == [4]
+
+
+def test_bm25_pruning_keeps_the_exact_top_k(spark, data_dir):
+    import os
+
+    from newslens.operators.pages import bm25_search, current_revisions, page_fields
+    from newslens.sources import read_table
+
+    root = os.path.join(data_dir, "sf0.01")
+    pages = page_fields(current_revisions(read_table(spark, root, "encyclopedia_pages")))
+    q = read_table(spark, root, "reader_questions").dropDuplicates(["question_id"]).select("question_id", "lang", "question")
+    def rows(rare_df):
+        return sorted((r.question_id, r.rank, r.page_id, r.score) for r in bm25_search(q, pages, rare_df=rare_df).collect())
+
+    full = rows(10**9)
+    for rare_df in (1, 3):
+        pruned = rows(rare_df)
+        assert [r[:3] for r in pruned] == [r[:3] for r in full]
+        assert all(math.isclose(a[3], b[3], rel_tol=1e-9) for a, b in zip(pruned, full))
