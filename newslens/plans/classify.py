@@ -55,7 +55,7 @@ def comment_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     return NB.score(c.where(F.col("split") == "test"), model, prior, "comment_id")
 
 
-# Reference SQL (DuckDB) of the classifier-input queries, over the tables as views.
+# DuckDB SQL stating the results of the classifier-input queries, over the tables as views.
 
 _TRAIN_VOCAB = f"""comments AS (
     SELECT comment_id, split, {sql.tokens('comment_text')} AS t

@@ -135,7 +135,7 @@ def label_index(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("label", (F.col("_pos") - 1).cast("int").alias("id"), "count")
 
 
-# Reference SQL (DuckDB) of the corpus queries, over the tables as views.
+# DuckDB SQL stating the results of the corpus queries, over the tables as views.
 
 URL_CATEGORY_SQL = f"""
 SELECT article_id, url, {sql.url_category('url')} AS category FROM news_articles

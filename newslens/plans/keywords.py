@@ -67,7 +67,7 @@ def bag_of_words(spark: SparkSession, root: str, top_n: int = 1) -> DataFrame:
     return B.bag_of_words(docs, B.term_dictionary(docs, top_n))
 
 
-# Reference SQL (DuckDB) of the keyword and term-weight queries, over the tables as views.
+# DuckDB SQL stating the results of the keyword and term-weight queries, over the tables as views.
 
 KEYWORD_CANDIDATES_SQL = f"""
 WITH {sql.KEYWORD_CANDIDATES}

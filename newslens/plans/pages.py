@@ -31,7 +31,7 @@ def search_pages(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return W.bm25_search(q.select("question_id", "lang", "question"), page_fields(spark, root), k)
 
 
-# Reference SQL (DuckDB) of the page queries, over the tables as views.
+# DuckDB SQL stating the results of the page queries, over the tables as views.
 
 PAGE_REVISION_UPSERT_SQL = f"""
 WITH {sql.CURRENT_PAGES}

@@ -96,7 +96,7 @@ def entity_visibility_popularity(
     )
 
 
-# Reference SQL (DuckDB) of the page-view queries, over the tables as views.
+# DuckDB SQL stating the results of the page-view queries, over the tables as views.
 
 PAGEVIEW_DAY_SQL = f"""
 SELECT fetch_id, timestamp, {sql.compact_day('timestamp')} AS day FROM pageview_log

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the queries.
+"""DuckDB SQL fragments shared by the DuckDB SQL of the queries.
 
 Each query module keeps a ``*_SQL`` constant stating in plain SQL what its
 query returns over the tables registered as views under their own names. The

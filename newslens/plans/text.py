@@ -82,7 +82,7 @@ def entity_token_tags(spark: SparkSession, root: str) -> DataFrame:
     return E.token_tags(docs, E.entity_mentions(docs, read_table(spark, root, "entity_gazetteer")))
 
 
-# Reference SQL (DuckDB) of the annotation queries, over the tables as views.
+# DuckDB SQL stating the results of the annotation queries, over the tables as views.
 
 TOKENIZE_ARTICLES_SQL = f"""
 SELECT article_id, CAST(generate_subscripts(t, 1) - 1 AS INT) AS pos, unnest(t) AS token

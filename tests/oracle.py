@@ -1,4 +1,4 @@
-"""Compare a Spark query's rows with the rows of its reference SQL in DuckDB."""
+"""Compare a Spark query's rows with the rows of its DuckDB SQL in DuckDB."""
 
 from __future__ import annotations
 
