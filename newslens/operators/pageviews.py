@@ -35,9 +35,12 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
 
 def merge_pageviews(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current, rejected): current views per key and rows whose timestamp does not parse."""
-    rows = delivery_day(log.dropDuplicates(["fetch_id"]))
+    # Copies of a delivery share its fetch_id and every value, so they cannot
+    # change the latest-delivery winner: the merge groups the raw rows, and
+    # filters on the view key reach the Parquet scan.
+    rows = delivery_day(log)
     current = latest_deliveries(rows.where(F.col("reason").isNull()).drop("reason"))
-    rejected = rows.where(F.col("reason").isNotNull()).drop("day")
+    rejected = rows.where(F.col("reason").isNotNull()).drop("day").dropDuplicates(["fetch_id"])
     return current, rejected
 
 
