@@ -16,7 +16,7 @@ from newslens.sources import read_table
 
 def comments(spark: SparkSession, root: str) -> DataFrame:
     """Unique comments with text, with their tokens (case kept)."""
-    c = unique_rows(read_table(spark, root, "article_comments"), "comment_id").where(F.col("comment_text").isNotNull())
+    c = unique_rows(read_table(spark, root, "article_comments").where(F.col("comment_text").isNotNull()), "comment_id")
     return c.withColumn("tokens", tokens("comment_text"))
 
 
@@ -49,7 +49,7 @@ def attach_vectors(spark: SparkSession, root: str, max_size: int = 25000) -> Dat
 
 def comment_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes toxicity labels and scores of the test comments."""
-    c = unique_rows(read_table(spark, root, "article_comments"), "comment_id").where(F.col("comment_text").isNotNull())
+    c = unique_rows(read_table(spark, root, "article_comments").where(F.col("comment_text").isNotNull()), "comment_id")
     c = c.select("comment_id", "split", F.col("toxicity").alias("label"), terms("comment_text").alias("terms"))
     model, prior = NB.fit(c.where(F.col("split") == "train"))
     return NB.score(c.where(F.col("split") == "test"), model, prior, "comment_id")

@@ -15,7 +15,9 @@ from newslens.sources import read_table
 
 
 def unique_articles(spark: SparkSession, root: str) -> DataFrame:
-    return unique_rows(read_table(spark, root, "news_articles"), "article_id")
+    """One row per article with a body. Copies share every value, so the
+    filter runs before de-duplication and reaches the Parquet scan."""
+    return unique_rows(read_table(spark, root, "news_articles").where(F.col("body").isNotNull()), "article_id")
 
 
 def tokenize_articles(spark: SparkSession, root: str) -> DataFrame:
