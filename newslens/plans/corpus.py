@@ -190,7 +190,7 @@ WHERE category IN (SELECT category FROM c WHERE category IS NOT NULL GROUP BY ca
 
 CATEGORY_COUNTS_SQL = f"""
 SELECT category, count(*) AS articles,
-       row_number() OVER (ORDER BY count(*) DESC, category ASC NULLS LAST) AS rank
+       CAST(row_number() OVER (ORDER BY count(*) DESC, category ASC NULLS LAST) AS INT) AS rank
 FROM (SELECT {sql.url_category('url')} AS category FROM news_articles)
 GROUP BY category
 """
@@ -212,7 +212,7 @@ FROM article_comments GROUP BY split
 
 FIRST_ARTICLES_SQL = """
 SELECT * FROM (
-    SELECT row_number() OVER (ORDER BY article_id) AS position, article_id, outlet, title, body
+    SELECT CAST(row_number() OVER (ORDER BY article_id) AS INT) AS position, article_id, outlet, title, body
     FROM (SELECT DISTINCT * FROM news_articles)
 ) WHERE position <= 1000
 """
