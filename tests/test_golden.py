@@ -140,3 +140,56 @@ def test_bm25_pruning_keeps_the_exact_top_k(spark, data_dir):
         pruned = rows(rare_df)
         assert [r[:3] for r in pruned] == [r[:3] for r in full]
         assert all(math.isclose(a[3], b[3], rel_tol=1e-9) for a, b in zip(pruned, full))
+
+
+def test_tolerant_csv_keeps_short_rows_and_drops_long_ones(spark, tmp_path):
+    from newslens.sources.files import read_tolerant
+
+    path = tmp_path / "rows.csv"
+    path.write_text("a,b,c\n1,2,3\n4,5\n6,7,8,9\n", encoding="utf-8")
+    rows = read_tolerant(spark, str(path), "a string, b string, c string", index_column=False).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", "2", "3"), ("4", "5", None)]
+
+
+def test_body_length_filter_is_strict_and_drops_nulls(spark):
+    from newslens.operators.corpus import category_dataset
+
+    rows = [(i, "https://a.cl/pais/nota", body, "2019-10-04 10:00:00") for i, body in enumerate(["12345", "123456", None])]
+    articles = spark.createDataFrame(rows, "article_id long, url string, body string, published string")
+    kept, rejected = category_dataset(articles, ["pais"])
+    assert [r.body for r in kept.collect()] == ["123456"]
+    assert sorted(r.reason for r in rejected.collect()) == ["short_body", "short_body"]
+
+
+def test_uneven_slices_place_days_by_range(spark):
+    import datetime as dt
+
+    from newslens.operators.corpus import assign_slices
+
+    # Five two-week slices of 14, 14, 15, 14 and 14 days, made up for this test.
+    bounds = [("2019-10-04", "2019-10-17"), ("2019-10-18", "2019-10-31"), ("2019-11-01", "2019-11-15"),
+              ("2019-11-16", "2019-11-29"), ("2019-11-30", "2019-12-13")]
+    slices = spark.createDataFrame(
+        [(i + 1, f"week {i + 1}", dt.date.fromisoformat(a), dt.date.fromisoformat(b)) for i, (a, b) in enumerate(bounds)],
+        "slice_id int, label string, start_date date, end_date date",
+    )
+    days = ["2019-10-17", "2019-10-18", "2019-11-15", "2019-11-16", "2019-12-14"]
+    docs = spark.createDataFrame([(i, dt.date.fromisoformat(d)) for i, d in enumerate(days)], "article_id long, day date")
+    got = {r.article_id: r.slice_id for r in assign_slices(docs, slices).collect()}
+    assert got == {0: 1, 1: 2, 2: 3, 3: 4}
+
+
+def test_popularity_falls_back_to_one(spark):
+    import datetime as dt
+
+    from newslens.functions import log_scale
+    from newslens.operators.pageviews import entity_popularity
+
+    current = spark.createDataFrame(
+        [("es.encyclo", "Ana_Ruiz", "all-access", "all-agents", dt.date(2020, 3, d), v) for d, v in ((1, 10), (2, 20))],
+        "project string, article string, access string, agent string, day date, views bigint",
+    )
+    names = spark.createDataFrame([("Ana Ruiz",), ("Luis Mora",)], "entity string")
+    pop = entity_popularity(names, current).withColumn("log", log_scale("popularity"))
+    got = {r.entity: (r.popularity, r.log) for r in pop.collect()}
+    assert got["Ana Ruiz"][0] == 30 and got["Luis Mora"] == (1, 0.0)
