@@ -15,10 +15,13 @@ def term_counts(docs: DataFrame, key: str = "article_id", tokens_col: str = "tok
     )
 
 
-def term_dictionary(docs: DataFrame, top_n: int = 0, key: str = "article_id", tokens_col: str = "tokens") -> DataFrame:
+def term_dictionary(
+    docs: DataFrame, top_n: int = 0, key: str = "article_id", tokens_col: str = "tokens", counts: DataFrame | None = None
+) -> DataFrame:
     """(term, term_id, doc_freq, freq) with the ``top_n`` highest doc_freq terms removed
-    and ids 0..V-1 in ascending term order."""
-    stats = term_counts(docs, key, tokens_col).groupBy("term").agg(
+    and ids 0..V-1 in ascending term order. ``counts`` may pass in ``term_counts(docs)``."""
+    counts = counts if counts is not None else term_counts(docs, key, tokens_col)
+    stats = counts.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("count").alias("freq")
     )
     if top_n > 0:
@@ -35,10 +38,19 @@ def bag_of_words(docs: DataFrame, dictionary: DataFrame, key: str = "article_id"
     )
 
 
-def tfidf(docs: DataFrame, dictionary: DataFrame, key: str = "article_id", tokens_col: str = "tokens") -> DataFrame:
-    """(key, term_id, weight): count * log2(N / doc_freq), L2-normalised per document; zeros dropped."""
-    n_docs = docs.where(F.col(tokens_col).isNotNull()).count()
-    raw = term_counts(docs, key, tokens_col).join(dictionary.select("term", "term_id", "doc_freq"), "term").select(
+def tfidf(
+    docs: DataFrame, dictionary: DataFrame, key: str = "article_id", tokens_col: str = "tokens",
+    counts: DataFrame | None = None, n_docs: int | None = None,
+) -> DataFrame:
+    """(key, term_id, weight): count * log2(N / doc_freq), L2-normalised per document; zeros dropped.
+
+    ``counts`` (``term_counts(docs)``) and ``n_docs`` (documents with a token
+    list) may be passed in when the caller already has them.
+    """
+    if n_docs is None:
+        n_docs = docs.where(F.col(tokens_col).isNotNull()).count()
+    counts = counts if counts is not None else term_counts(docs, key, tokens_col)
+    raw = counts.join(dictionary.select("term", "term_id", "doc_freq"), "term").select(
         key, "term_id", (F.col("count") * F.log2(F.lit(float(n_docs)) / F.col("doc_freq"))).alias("w")
     ).where(F.col("w") != 0)
     norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm")).where(F.col("norm") > 0)

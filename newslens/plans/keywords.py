@@ -10,6 +10,7 @@ from newslens.operators import vectorize as B
 from newslens.operators.text import token_lists
 from newslens.plans import sql_parts as sql
 from newslens.plans.text import unique_articles
+from newslens.session import reliable_checkpoint
 from newslens.sources import read_table
 
 
@@ -56,9 +57,16 @@ def term_dictionary(spark: SparkSession, root: str, top_n: int = 0) -> DataFrame
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
-    """L2-normalised TF-IDF weights per article and term."""
+    """L2-normalised TF-IDF weights per article and term.
+
+    The per-article term counts feed both the dictionary and the weights, so
+    they are written out once; every article with a body has a token list, so
+    N is the number of articles with a body.
+    """
     docs = article_tokens(spark, root)
-    return B.tfidf(docs, B.term_dictionary(docs, 0))
+    counts = reliable_checkpoint(B.term_counts(docs))
+    n_docs = unique_articles(spark, root).count()
+    return B.tfidf(docs, B.term_dictionary(docs, 0, counts=counts), counts=counts, n_docs=n_docs)
 
 
 def bag_of_words(spark: SparkSession, root: str, top_n: int = 1) -> DataFrame:
