@@ -31,9 +31,13 @@ def term_dictionary(
     return ranked.select("term", (F.col("_pos") - 1).cast("int").alias("term_id"), "doc_freq", "freq")
 
 
-def bag_of_words(docs: DataFrame, dictionary: DataFrame, key: str = "article_id", tokens_col: str = "tokens") -> DataFrame:
-    """(key, term_id, count) for dictionary terms; unknown terms dropped."""
-    return term_counts(docs, key, tokens_col).join(dictionary.select("term", "term_id"), "term").select(
+def bag_of_words(
+    docs: DataFrame, dictionary: DataFrame, key: str = "article_id", tokens_col: str = "tokens",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """(key, term_id, count) for dictionary terms; unknown terms dropped. ``counts`` may pass in ``term_counts(docs)``."""
+    counts = counts if counts is not None else term_counts(docs, key, tokens_col)
+    return counts.join(dictionary.select("term", "term_id"), "term").select(
         key, "term_id", "count"
     )
 

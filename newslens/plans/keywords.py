@@ -72,7 +72,8 @@ def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
 def bag_of_words(spark: SparkSession, root: str, top_n: int = 1) -> DataFrame:
     """Term counts per article over the dictionary pruned of its ``top_n`` most common terms."""
     docs = article_tokens(spark, root)
-    return B.bag_of_words(docs, B.term_dictionary(docs, top_n))
+    counts = reliable_checkpoint(B.term_counts(docs))
+    return B.bag_of_words(docs, B.term_dictionary(docs, top_n, counts=counts), counts=counts)
 
 
 # DuckDB SQL stating the results of the keyword and term-weight queries, over the tables as views.
