@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import decontaminate, mixing, quality, url_filter
+from newslens.llm import decontaminate, mixing, packing, quality, token_counts, url_filter
 from newslens.session import reliable_checkpoint
 
 
@@ -57,3 +57,14 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def token_counts_by_document(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact token counts of whole texts, and which texts go beyond 2048 tokens."""
+    counted = token_counts.count_tokens(_table(spark, sf_dir, "documents"), ["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token ids, packed into rows of 2048."""
+    return packing.pack(_table(spark, sf_dir, "documents"))
