@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import decontaminate, mixing, packing, quality, token_counts, url_filter
+from newslens.llm import decontaminate, mixing, packing, quality, token_counts, toxicity, url_filter
 from newslens.session import reliable_checkpoint
 
 
@@ -68,3 +68,15 @@ def token_counts_by_document(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as token ids, packed into rows of 2048."""
     return packing.pack(_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, with a quarter of the labels held out from the fit."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    labels = _table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score(documents, toxicity.fit(documents, labels), ["doc_id"])
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), F.size("passages").alias("n_passages"),
+    )
