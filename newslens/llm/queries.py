@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import decontaminate, mixing, packing, quality, token_counts, toxicity, url_filter
+from newslens.llm import decontaminate, mixing, near_duplicates, packing, quality, token_counts, toxicity, url_filter
 from newslens.session import reliable_checkpoint
 
 
@@ -80,3 +80,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), F.size("passages").alias("n_passages"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word shingles."""
+    return near_duplicates.near_duplicate_groups(_table(spark, sf_dir, "documents"), width=3, percent=85)
