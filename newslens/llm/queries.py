@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import decontaminate, mixing, near_duplicates, packing, quality, token_counts, toxicity, url_filter
+from newslens.llm import decontaminate, mixing, near_duplicates, packing, quality, repeats, token_counts, toxicity, url_filter
 from newslens.session import reliable_checkpoint
 
 
@@ -85,3 +85,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, sf_dir, "documents"), width=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes or more that the corpus holds more than once."""
+    cut = repeats.cut_repeats(_table(spark, sf_dir, "documents"), ["doc_id"])
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
