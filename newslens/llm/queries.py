@@ -9,8 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import decontaminate, mixing, near_duplicates, packing, quality, repeats, token_counts, toxicity, url_filter
-from newslens.session import reliable_checkpoint
+from newslens.llm import (
+    decontaminate,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    token_counts,
+    toxicity,
+    url_filter,
+    warc,
+)
+from newslens.session import reliable_checkpoint, scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +102,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in passages of 400 bytes or more that the corpus holds more than once."""
     cut = repeats.cut_repeats(_table(spark, sf_dir, "documents"), ["doc_id"])
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, make them seekable, and say what each record holds."""
+    folder = scratch_path(spark, "warc")
+    archives = warc.write_archives(warc.with_revisits(_table(spark, sf_dir, "pages")), f"{folder}/streams")
+    return warc.read_pages(warc.normalise(archives, f"{folder}/members"))
