@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.running import running_sum
+from newslens.session import reliable_checkpoint
 
 WEIGHTS = (3, 1, 2)
 
@@ -85,7 +86,8 @@ def mix_documents(documents: DataFrame, share: float = 1.5, max_repeats: int = 2
 
     The mix has ``share`` times the words of all documents. A null text has size 0.
     """
-    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
+    # Words are counted once: the totals, the queues and the result all need them.
+    sized = reliable_checkpoint(documents.select("doc_id", "source", word_count("text").alias("size")))
     totals = source_totals(sized)
     budget = share * (totals.agg(F.sum("source_size")).first()[0] or 0)
     return mix(sized, fair_targets(cycled_weights(totals, weights), budget, max_repeats), max_repeats)
