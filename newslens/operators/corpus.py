@@ -54,13 +54,17 @@ def chronological_split(
     names: tuple[str, str, str] = ("valid", "test", "train"),
 ) -> DataFrame:
     """Add ``split``: the first floor(cuts[0]*n) rows in ``order`` are the first
-    name, rows up to floor(cuts[1]*n) the second, the rest the third."""
+    name, rows up to floor(cuts[1]*n) the second, the rest the third.
+
+    The last column of ``order`` is a unique key. Only the ``order`` columns are
+    sorted and written out; texts meet their split in a join on the key.
+    """
     n = df.count()
     # Exact cut points: floor(cut * n) with the cut read as the decimal it is written as.
     lo, hi = (int(Fraction(str(c)) * n) for c in cuts)
-    ranked = ordered_index(df, order, name="_pos")
+    ranked = ordered_index(df.select(*order), order, name="_pos")
     split = F.when(F.col("_pos") <= lo, names[0]).when(F.col("_pos") <= hi, names[1]).otherwise(names[2])
-    return ranked.withColumn("split", split).drop("_pos")
+    return df.join(ranked.select(order[-1], split.alias("split")), order[-1])
 
 
 def category_dataset(

@@ -19,10 +19,14 @@ def fit(train: DataFrame, label: str = "label", tokens_col: str = "terms") -> tu
     t1, t0, v = (t["t1"] or 0), (t["t0"] or 0), (t["v"] or 0)
     terms = counts.select(
         "term",
-        (F.log((F.col("c1") + 1) / F.lit(float(t1 + v))) - F.log((F.col("c0") + 1) / F.lit(float(t0 + v)))).alias("ratio"),
+        (F.log((F.col("c1") + 1) / F.lit(float(max(t1 + v, 1)))) - F.log((F.col("c0") + 1) / F.lit(float(max(t0 + v, 1))))).alias("ratio"),
     )
     p = train.agg(F.sum(F.col(label)).alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    prior = math.log(p["pos"] / p["n"]) - math.log(1 - p["pos"] / p["n"])
+    pos, neg = (p["pos"] or 0), p["n"] - (p["pos"] or 0)
+    if not pos or not neg:
+        # One class or no rows at all: count one row more of each, so the odds stay finite.
+        pos, neg = pos + 1, neg + 1
+    prior = math.log(pos / (pos + neg)) - math.log(1 - pos / (pos + neg))
     return terms, prior
 
 

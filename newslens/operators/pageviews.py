@@ -13,8 +13,8 @@ VIEW_KEY = ["project", "article", "access", "agent", "day"]
 
 
 def delivery_day(df: DataFrame) -> DataFrame:
-    """Add ``day`` from 'yyyyMMddHH' timestamps and ``reason`` for rows to reject."""
-    day = F.when(F.col("timestamp").rlike(r"^\d{10}$"), compact_day("timestamp"))
+    """Add ``day`` from 'yyyyMMdd00' timestamps and ``reason`` for rows to reject, other hours included."""
+    day = F.when(F.col("timestamp").rlike(r"^\d{8}00$"), compact_day("timestamp"))
     return df.withColumn("day", day).withColumn("reason", F.when(F.col("day").isNull(), F.lit("invalid_timestamp")))
 
 

@@ -44,7 +44,7 @@ def ordered_index(
     within = Window.partitionBy("_part", *groups).orderBy(*order_cols)
     return (
         ranged.join(F.broadcast(offsets), ["_part", *groups])
-        .withColumn(name, (F.row_number().over(within) + F.col("_offset")).cast("int"))
+        .withColumn(name, F.row_number().over(within) + F.col("_offset"))
         .drop("_part", "_offset")
     )
 

@@ -76,7 +76,7 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per URL category (null its own group), largest first, with a rank."""
     counts = C.with_category(articles(spark, root)).groupBy("category").agg(F.count(F.lit(1)).alias("articles"))
     ranked = ordered_index(counts, [F.desc("articles"), F.asc_nulls_last("category")], name="rank")
-    return ranked.select("category", "articles", "rank")
+    return ranked.select("category", "articles", F.col("rank").cast("int").alias("rank"))
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:

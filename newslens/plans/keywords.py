@@ -102,7 +102,7 @@ TOP_KEYWORDS_SQL = f"""
 WITH {sql.KEYWORD_CANDIDATES}
 SELECT article_id, rank, word, score FROM (
     SELECT s.article_id, s.word, s.score,
-           CAST(row_number() OVER (PARTITION BY s.article_id ORDER BY round(s.score, 6) DESC, n.first) AS INT) AS rank
+           CAST(row_number() OVER (PARTITION BY s.article_id ORDER BY round(round(s.score, 12), 6) DESC, n.first) AS INT) AS rank
     FROM scores s JOIN nodes n ON n.article_id = s.article_id AND n.word = s.word
 ) WHERE rank <= 20
 """

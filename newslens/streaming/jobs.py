@@ -29,36 +29,27 @@ def ingest_articles(
     source: str,
     table: str,
     checkpoint: str,
-    delay: str = "7 days",
     files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stream crawled articles into a clean table, one row per article_id.
 
-    Copies of an article share its crawl time, so de-duplicating on
-    (article_id, crawl time) under a watermark on the crawl time is exact while
-    the state only keeps ``delay`` worth of ids. The session time zone should be
-    UTC, since event time is a zoned timestamp.
+    Every row is written, however late it comes: no watermark drops any and no state
+    grows with the stream. ``read_article_table`` folds the copies of an article.
     """
     reader = spark.readStream.schema(SCHEMA_DDL["news_articles"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    rows = reader.parquet(source).withColumn("_event", F.col("crawled_at").cast("timestamp"))
-    clean = (
-        rows.withWatermark("_event", delay)
-        .dropDuplicates(["article_id", "_event"])
-        .select(
-            "article_id", outlet_slug("outlet").alias("outlet"), "url", "title", "body",
-            parse_published("published").alias("published_ts"), "crawled_at",
-        )
+    clean = reader.parquet(source).select(
+        "article_id", outlet_slug("outlet").alias("outlet"), "url", "title", "body",
+        parse_published("published").alias("published_ts"), "crawled_at",
     )
     writer = clean.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, trigger or {"availableNow": True})
 
 
 def read_article_table(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested table; a restarted run never repeats rows, and any copy the
-    watermark let through is folded to its earliest crawl."""
+    """The ingested table with one row per article, that of its earliest crawl."""
     rows = spark.read.parquet(table)
     best = F.min_by(F.struct(*ARTICLE_OUT), F.col("crawled_at"))
     return rows.groupBy("article_id").agg(best.alias("r")).select("r.*")
@@ -70,7 +61,6 @@ def count_outlet_days(
     out: str,
     checkpoint: str,
     late_after_days: int = 8,
-    delay: str = "7 days",
     files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -79,12 +69,7 @@ def count_outlet_days(
     reader = spark.readStream.schema(SCHEMA_DDL["news_articles"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    rows = (
-        reader.parquet(source)
-        .withColumn("_event", F.col("crawled_at").cast("timestamp"))
-        .withWatermark("_event", delay)
-        .dropDuplicates(["article_id", "_event"])
-    )
+    rows = reader.parquet(source)
     keyed = rows.select(
         "article_id", outlet_slug("outlet").alias("outlet"), F.to_date(parse_published("published")).alias("day"), "crawled_at"
     ).where(F.col("day").isNotNull())
@@ -93,6 +78,7 @@ def count_outlet_days(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch owns one folder, so a replayed batch overwrites itself.
+        batch = batch.dropDuplicates(["article_id"])
         batch.where("on_time").select("outlet", "day", "article_id").write.mode("overwrite").parquet(f"{out}/keys/batch={batch_id}")
         batch.where(~F.col("on_time")).drop("on_time").write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
 

@@ -166,17 +166,16 @@ def test_uneven_slices_place_days_by_range(spark):
 
     from newslens.operators.corpus import assign_slices
 
-    # Five two-week slices of 14, 14, 15, 14 and 14 days, made up for this test.
-    bounds = [("2019-10-04", "2019-10-17"), ("2019-10-18", "2019-10-31"), ("2019-11-01", "2019-11-15"),
-              ("2019-11-16", "2019-11-29"), ("2019-11-30", "2019-12-13")]
+    # Three slices of uneven length, made up for this test.
+    bounds = [("2020-02-03", "2020-02-12"), ("2020-02-13", "2020-03-01"), ("2020-03-02", "2020-03-05")]
     slices = spark.createDataFrame(
         [(i + 1, f"week {i + 1}", dt.date.fromisoformat(a), dt.date.fromisoformat(b)) for i, (a, b) in enumerate(bounds)],
         "slice_id int, label string, start_date date, end_date date",
     )
-    days = ["2019-10-17", "2019-10-18", "2019-11-15", "2019-11-16", "2019-12-14"]
+    days = ["2020-02-12", "2020-02-13", "2020-03-01", "2020-03-02", "2020-03-06"]
     docs = spark.createDataFrame([(i, dt.date.fromisoformat(d)) for i, d in enumerate(days)], "article_id long, day date")
     got = {r.article_id: r.slice_id for r in assign_slices(docs, slices).collect()}
-    assert got == {0: 1, 1: 2, 2: 3, 3: 4}
+    assert got == {0: 1, 1: 2, 2: 2, 3: 3}
 
 
 def test_popularity_falls_back_to_one(spark):
