@@ -53,19 +53,22 @@ def pageview_series(
     current: DataFrame,
     project: str = "es.encyclo",
     articles: Sequence[str] | None = None,
-    lo: str = "2020-01-01",
-    hi: str = "2020-10-30",
+    lo: str | None = "2020-01-01",
+    hi: str | None = "2020-10-30",
     granularity: str = "monthly",
     access: str = "all-access",
     agent: str = "all-agents",
 ) -> DataFrame:
-    """Views per (article, period) summed over days in [lo, hi]."""
+    """Views per (article, period) summed over days in [lo, hi]; None leaves a side open."""
     rows = current.where(
         (F.col("project") == project)
         & (F.col("access") == access)
         & (F.col("agent") == agent)
-        & F.col("day").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
     )
+    if lo is not None:
+        rows = rows.where(F.col("day") >= F.lit(lo).cast("date"))
+    if hi is not None:
+        rows = rows.where(F.col("day") <= F.lit(hi).cast("date"))
     if articles is not None:
         rows = rows.where(F.col("article").isin(list(articles)))
     period = F.col("day") if granularity == "daily" else F.trunc("day", "month")

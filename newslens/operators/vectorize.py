@@ -16,17 +16,24 @@ def term_counts(docs: DataFrame, key: str = "article_id", tokens_col: str = "tok
 
 
 def term_dictionary(
-    docs: DataFrame, top_n: int = 0, key: str = "article_id", tokens_col: str = "tokens", counts: DataFrame | None = None
+    docs: DataFrame, top_n: int = 0, key: str = "article_id", tokens_col: str = "tokens", counts: DataFrame | None = None,
+    no_below: int = 1, no_above: float | None = None,
 ) -> DataFrame:
-    """(term, term_id, doc_freq, freq) with the ``top_n`` highest doc_freq terms removed
-    and ids 0..V-1 in ascending term order. ``counts`` may pass in ``term_counts(docs)``."""
+    """(term, term_id, doc_freq, freq) with ids 0..V-1 in ascending term order.
+
+    Terms of fewer than ``no_below`` or more than ``no_above`` documents are removed, then
+    the ``top_n`` with the highest doc_freq. ``counts`` may pass in ``term_counts(docs)``.
+    """
     counts = counts if counts is not None else term_counts(docs, key, tokens_col)
     stats = counts.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("count").alias("freq")
     )
+    stats = stats.where(F.col("doc_freq") >= no_below)
+    if no_above is not None:
+        stats = stats.where(F.col("doc_freq") <= no_above)
     if top_n > 0:
         drop = stats.orderBy(F.desc("doc_freq"), F.asc("term")).limit(top_n).select("term")
-        stats = stats.join(F.broadcast(drop), "term", "left_anti")
+        stats = stats.join(drop, "term", "left_anti")
     ranked = ordered_index(stats, ["term"], name="_pos")
     return ranked.select("term", (F.col("_pos") - 1).cast("int").alias("term_id"), "doc_freq", "freq")
 

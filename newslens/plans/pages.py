@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newslens.operators import pages as W
 from newslens.operators.corpus import unique_rows
@@ -31,6 +34,25 @@ def search_pages(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return W.bm25_search(q.select("question_id", "lang", "question"), page_fields(spark, root), k)
 
 
+def pages_by_title(
+    spark: SparkSession, root: str, titles: Sequence[str] | None = None, langs: Sequence[str] = ("es", "en")
+) -> DataFrame:
+    """The stored pages of the asked titles in each language; a title without a page has one row of nulls.
+
+    By default the titles are the names of the gazetteer.
+    """
+    if titles is None:
+        asked = read_table(spark, root, "entity_gazetteer").select(F.col("name").alias("title"))
+    else:
+        asked = spark.createDataFrame([(t,) for t in titles], "title string")
+    asked = asked.distinct().select(F.explode(F.array(*[F.lit(x) for x in dict.fromkeys(langs)])).alias("lang"), "title")
+    found = page_revision_upsert(spark, root).select(
+        "lang", "title", "page_id", "url", W.plain_content().alias("content"), "links",
+        F.coalesce("images", F.array().cast("array<string>")).alias("images"),
+    )
+    return asked.join(found, ["lang", "title"], "left")
+
+
 # DuckDB SQL stating the results of the page queries, over the tables as views.
 
 PAGE_REVISION_UPSERT_SQL = f"""
@@ -58,6 +80,14 @@ WITH {sql.CURRENT_PAGES}, {PAGE_FIELDS_CTE}
 SELECT page_id, {sql.leading_sentences("coalesce(content, '')", 2)} AS summary FROM fields
 """
 
+PAGES_BY_TITLE_SQL = f"""
+WITH {sql.CURRENT_PAGES},
+asked AS (SELECT lang, title FROM (SELECT DISTINCT name AS title FROM entity_gazetteer), (VALUES ('es'), ('en')) l(lang))
+SELECT a.lang, a.title, p.page_id, p.url, {sql.plain_content('p.html')} AS content, p.links,
+       CASE WHEN p.page_id IS NOT NULL THEN coalesce(p.images, []) END AS images
+FROM asked a LEFT JOIN current_pages p ON p.lang = a.lang AND p.title = a.title
+"""
+
 SEARCH_PAGES_SQL = f"""
 WITH {sql.CURRENT_PAGES}, {PAGE_FIELDS_CTE},
 docs AS (SELECT page_id, lang, {sql.word_terms('content')} AS terms FROM fields),

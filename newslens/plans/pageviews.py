@@ -96,6 +96,21 @@ def entity_visibility_popularity(
     )
 
 
+def entity_attention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's mentions in the press and views of their page, month by month."""
+    people = person_gazetteer(spark, root).where(F.size(F.split("entity", " ")).between(2, 4))
+    dated = with_published(unique_rows(read_table(spark, root, "news_articles").where(F.col("body").isNotNull()), "article_id"))
+    dated = dated.where(F.col("published_ts").isNotNull())
+    spans = E.person_names(E.entity_mentions(dated, read_table(spark, root, "entity_gazetteer")))
+    months = dated.select("article_id", F.trunc("published_ts", "month").alias("month"))
+    mentions = spans.join(months, "article_id").groupBy("entity", "month").agg(F.count(F.lit(1)).alias("mentions"))
+    read = V.pageview_series(pageview_log_upsert(spark, root), lo=None, hi=None).withColumnRenamed("period", "month")
+    read = people.withColumn("article", F.translate("entity", " ", "_")).join(read, "article").select("entity", "month", "views")
+    return mentions.join(read, ["entity", "month"], "full_outer").select(
+        "entity", "month", F.coalesce("mentions", F.lit(0)).alias("mentions"), F.coalesce("views", F.lit(0)).alias("views")
+    )
+
+
 # DuckDB SQL stating the results of the page-view queries, over the tables as views.
 
 PAGEVIEW_DAY_SQL = f"""
@@ -167,3 +182,20 @@ SELECT entity, visibility, CAST(coalesce(total, 1) AS BIGINT) AS popularity,
        ln(visibility) AS log_visibility, ln(coalesce(total, 1)) AS log_popularity
 FROM top LEFT JOIN totals ON replace(top.entity, ' ', '_') = totals.article
 """
+
+ENTITY_ATTENTION_BY_MONTH_SQL = f"""
+WITH {sql.DATED_ARTICLES},
+docs AS (SELECT article_id, {sql.tokens('body')} AS t FROM dated WHERE body IS NOT NULL AND published_ts IS NOT NULL),
+{sql.entity_mentions('docs')},
+{sql.CURRENT_VIEWS},
+people AS (SELECT DISTINCT name AS entity FROM entity_gazetteer WHERE label = 'PER' AND len(string_split(name, ' ')) BETWEEN 2 AND 4),
+press AS (SELECT m.entity, CAST(date_trunc('month', d.published_ts) AS DATE) AS month, count(*) AS mentions
+          FROM mentions m JOIN dated d ON d.article_id = m.article_id
+          WHERE m.label = 'PER' AND len(string_split(m.entity, ' ')) BETWEEN 2 AND 4 GROUP BY ALL),
+reads AS (SELECT p.entity, CAST(date_trunc('month', v.day) AS DATE) AS month, CAST(sum(v.views) AS BIGINT) AS views
+          FROM people p JOIN current_views v ON v.article = replace(p.entity, ' ', '_')
+          WHERE project = 'es.encyclo' AND access = 'all-access' AND agent = 'all-agents' GROUP BY ALL)
+SELECT coalesce(a.entity, b.entity) AS entity, coalesce(a.month, b.month) AS month,
+       coalesce(a.mentions, 0) AS mentions, coalesce(b.views, 0) AS views
+FROM press a FULL OUTER JOIN reads b ON a.entity = b.entity AND a.month = b.month
+"""

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newslens.functions import terms
 from newslens.operators import entities as E
 from newslens.operators import text as T
-from newslens.operators.corpus import unique_rows
+from newslens.operators.corpus import outlet_slug, unique_rows
+from newslens.operators.vocabulary import vocabulary_overlap
 from newslens.plans import sql_parts as sql
 from newslens.sources import read_table
 
@@ -84,6 +86,12 @@ def entity_token_tags(spark: SparkSession, root: str) -> DataFrame:
     return E.token_tags(docs, E.entity_mentions(docs, read_table(spark, root, "entity_gazetteer")))
 
 
+def outlet_vocabulary_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much vocabulary each pair of outlets shares, by distinct terms and by use."""
+    a = unique_articles(spark, root)
+    return vocabulary_overlap(a.select(outlet_slug("outlet").alias("outlet"), terms("body").alias("tokens")))
+
+
 # DuckDB SQL stating the results of the annotation queries, over the tables as views.
 
 TOKENIZE_ARTICLES_SQL = f"""
@@ -123,6 +131,25 @@ FROM a LEFT JOIN (
 ) n ON a.article_id = n.article_id
 """
 
+OUTLET_VOCABULARY_OVERLAP_SQL = f"""
+WITH uses AS (
+    SELECT outlet, term, count(*) AS n FROM (
+        SELECT lower(trim(outlet)) AS outlet, unnest({sql.word_terms('body')}) AS term
+        FROM (SELECT DISTINCT article_id, outlet, body FROM news_articles WHERE body IS NOT NULL))
+    GROUP BY outlet, term
+),
+totals AS (SELECT outlet, sum(n) AS total, count(*) AS terms FROM uses GROUP BY outlet),
+common AS (
+    SELECT x.outlet AS a, y.outlet AS b, count(*) AS shared, sum(least(x.n / tx.total, y.n / ty.total)) AS usage
+    FROM uses x JOIN uses y ON x.term = y.term AND x.outlet < y.outlet
+    JOIN totals tx ON tx.outlet = x.outlet JOIN totals ty ON ty.outlet = y.outlet
+    GROUP BY x.outlet, y.outlet
+)
+SELECT x.outlet AS outlet_a, y.outlet AS outlet_b, coalesce(c.shared, 0) AS shared,
+       coalesce(c.shared, 0) / (x.terms + y.terms - coalesce(c.shared, 0)) AS term_overlap, coalesce(c.usage, 0) AS usage_overlap
+FROM totals x JOIN totals y ON x.outlet < y.outlet LEFT JOIN common c ON c.a = x.outlet AND c.b = y.outlet
+"""
+
 _TOKEN_DOCS = f"(SELECT article_id, {sql.tokens('body')} AS t FROM (SELECT DISTINCT article_id, body FROM news_articles WHERE body IS NOT NULL))"
 
 ENTITY_MENTIONS_SQL = f"""

@@ -27,6 +27,7 @@ SCHEMA_DDL: dict[str, str] = {
     "reader_questions": (
         "question_id bigint, lang string, question string, context string, page_id bigint"
     ),
+    "rated_reviews": "review_id bigint, lang string, review_text string, stars int",
     "news_outlets": (
         "outlet string, name string, country string, lang string, host string, founded int"
     ),
