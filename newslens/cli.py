@@ -17,6 +17,8 @@ Jobs:
   pageview-stream    page-view deliveries streamed into the merged table
   topic-cnn          topic classifier training: checkpoints, history, test results
   toxicity-cnn       toxicity classifier training: checkpoints, history, report
+  category-model     article classifier trained and saved under OUT/models
+  categorise         a category for every article, by the model in --model
 """
 
 from __future__ import annotations
@@ -122,6 +124,21 @@ def _job_toxicity_cnn(spark, args):
     _write(toxicity_cnn_training(spark, args.input, args.output), f"{args.output}/test_predictions")
 
 
+def _job_category_model(spark, args):
+    from newslens.plans.categories import train_categories
+
+    train_categories(spark, args.input, f"{args.output}/models")
+
+
+def _job_categorise(spark, args):
+    from newslens.plans.categories import predict_categories
+    from newslens.sources import read_table
+
+    if not args.model:
+        raise SystemExit("categorise needs --model, the models folder that category-model wrote")
+    _write(predict_categories(spark, read_table(spark, args.input, "news_articles"), args.model), f"{args.output}/categories")
+
+
 JOBS = {
     "category-dataset": _job_category_dataset,
     "token-corpus": _job_token_corpus,
@@ -134,6 +151,8 @@ JOBS = {
     "pageview-stream": _job_pageview_stream,
     "topic-cnn": _job_topic_cnn,
     "toxicity-cnn": _job_toxicity_cnn,
+    "category-model": _job_category_model,
+    "categorise": _job_categorise,
 }
 
 
@@ -142,6 +161,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True, help="folder of input tables or arriving files")
     parser.add_argument("--output", required=True, help="folder the job writes")
+    parser.add_argument("--model", default=None, help="folder of a saved model, for jobs that apply one")
     parser.add_argument("--master", default=None, help="Spark master; the launcher's setting when omitted")
     args = parser.parse_args(argv)
     session = spark or build_session(args.master, app=f"newslens-{args.job}")

@@ -64,7 +64,7 @@ def test_rows_are_scored_in_order_of_length():
     import pandas as pd
 
     data = pd.DataFrame({"key": range(5), "ids": [[1] * n for n in (9, 1, 5, 3, 7)]})
-    assert [list(x.key) for x in by_length([data, data.iloc[:0]], 2)] == [[1, 3], [2, 4], [0]]
+    assert [list(x.key) for x in by_length(data, 2)] == [[1, 3], [2, 4], [0]]
 
 
 def test_naive_bayes_with_one_class_or_none(spark):
