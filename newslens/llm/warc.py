@@ -32,6 +32,8 @@ from newslens.session import reliable_checkpoint, ship_package
 LEAST_SHARED = 1000
 #: An archive is closed when it holds this many bytes of records.
 ARCHIVE_BYTES = 1 << 30
+#: Compression of whole-stream archives. It is light, as ``normalise`` compresses their records again.
+STREAM_LEVEL = 1
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "archive string, at long, size long"
@@ -91,7 +93,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
                 if out is None:
                     name = f"{folder}/{uuid.uuid4().hex}.warc.gz"
                     raw = _open(name, write=True)
-                    out, size = gzip.GzipFile(fileobj=raw, mode="wb", mtime=0), 0
+                    out, size = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=STREAM_LEVEL, mtime=0), 0
                 record = _record(*row)
                 out.write(record)
                 size += len(record)
@@ -141,7 +143,8 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                 side.write("".join(json.dumps({"at": a, "size": n, "id": i}) + "\n" for a, n, i in index).encode())
             yield pa.record_batch({"archive": [name] * len(index), "at": [a for a, _, _ in index], "size": [n for _, n, _ in index]})
 
-    spread = archives.select("archive").repartition("archive")
+    # A row is an address but stands for up to ARCHIVE_BYTES of work, so each gets a task; by number, these aren't coalesced.
+    spread = archives.select("archive").repartitionByRange(max(1, archives.count()), "archive")
     return reliable_checkpoint(spread.mapInArrow(run, INDEX))
 
 
