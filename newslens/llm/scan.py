@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from newslens.session import ship_package
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def byte_class(spec: bytes) -> np.ndarray:
