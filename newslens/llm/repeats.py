@@ -10,6 +10,10 @@ key's stretches differ, their texts meet in one task: each shard of them gets a
 Burrows-Wheeler transform, the transforms are merged, and the common prefixes that
 come out of the merge tell which strings repeat.
 
+A passage that many texts share in different surroundings gives one key more stretches
+than a task can hold. The strings of such a key are dealt out once more, each by a
+hash of all its bytes, and counted.
+
 Texts are told apart by 64-bit hashes, so equal texts are looked at once.
 """
 
@@ -30,6 +34,8 @@ from newslens.session import reliable_checkpoint, ship_package
 LENGTH = 400
 #: Bytes of text in a shard, and in the shards merged together unless one key needs more.
 SHARD, TOGETHER = 64_000, 128_000
+#: Bytes of stretches under one key that may meet in one task.
+LARGE = 1_000_000
 
 
 def _least_of_window(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -83,9 +89,10 @@ def _repeated_starts(rows: pa.Table, length: int) -> pa.Table:
     return pa.table({"key": rows.column("key"), "content": rows.column("content"), "starts": scan.lists(starts, pa.int32())})
 
 
-def repeated_strings(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_strings(documents: DataFrame, text: str = "text", length: int = LENGTH, large: int = LARGE) -> DataFrame:
     """``text_key`` (xxhash64 of a text) and ``spans``: start and end, in bytes, of removable stretches that may overlap.
 
+    Keys with more than ``large`` bytes of stretches have their strings counted one by one.
     Texts without a repeated string have no row. Null and short texts have none.
     """
     ship_package(documents.sparkSession)
@@ -95,13 +102,16 @@ def repeated_strings(documents: DataFrame, text: str = "text", length: int = LEN
     found = scan.map_texts(rows, "text", ["text_key"], fields, lambda texts: _stretches(texts, length))
     found = reliable_checkpoint(found)
     stretches = found.select("text_key", F.inline(F.arrays_zip("key", "content", "start", "size", "inner")))
-    again = stretches.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"), F.max("content").alias("b"), F.max("inner").alias("inner"))
-    again = again.where("n > 1 or inner").select("key", ((F.col("a") != F.col("b")) | F.col("inner")).alias("differ"))
+    held = F.sum(F.col("size") + F.lit(length - 1)).alias("held")
+    again = stretches.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"), F.max("content").alias("b"), F.max("inner").alias("inner"), held)
+    differ = ((F.col("a") != F.col("b")) | F.col("inner")).alias("differ")
+    again = again.where("n > 1 or inner").select("key", differ, (F.col("held") > large).alias("large"))
     shared = reliable_checkpoint(stretches.drop("inner").join(again, "key"))
     place = F.struct("text_key", "start", "size")
-    contents = shared.groupBy("key", "content", "differ").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
-    asked = contents.where("differ").select("key", "content", "n", "place.*")
-    starts = _compare(_cut_out(rows, asked, length), length)
+    contents = shared.groupBy("key", "content", "differ", "large").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
+    asked = contents.where("differ").select("key", "content", "n", "large", "place.*")
+    parts = reliable_checkpoint(_cut_out(rows, asked, length))
+    starts = _compare(parts.where("strings is null").drop("strings"), length).unionByName(_count(parts.where("strings is not null")))
     # A stretch found twice repeats as a whole; of the others, what the merge found.
     whole = contents.where("n > 1").select("key", "content", F.lit(None).cast("array<int>").alias("starts"))
     single = starts.join(contents.where("n = 1").select("key", "content"), ["key", "content"], "left_semi").where(F.size("starts") > 0)
@@ -112,18 +122,36 @@ def repeated_strings(documents: DataFrame, text: str = "text", length: int = LEN
 
 
 def _cut_out(rows: DataFrame, asked: DataFrame, length: int) -> DataFrame:
-    """``asked`` stretches with their bytes."""
-    wanted = asked.groupBy("text_key").agg(F.collect_list(F.struct("key", "content", "n", "start", "size")).alias("wanted"))
-    kind = pa.list_(pa.binary())
+    """``asked`` stretches with their ``bytes`` or, under a large key, the hashes of their ``strings``."""
+    wanted = asked.groupBy("text_key").agg(F.collect_list(F.struct("key", "content", "n", "large", "start", "size")).alias("wanted"))
 
     def cut(texts: pa.Array, wanted: pa.Array) -> list:
-        data = texts.cast(pa.large_binary()).to_pylist()
-        return [pa.array([[t[w["start"] : w["start"] + w["size"] + length - 1] for w in ws] for t, ws in zip(data, wanted.to_pylist(), strict=True)], kind)]
+        data, offsets = scan.text_buffer(texts)
+        asked = wanted.to_pylist()
+        hashes = scan.SpanHash(data).windows(length).view(np.int64) if any(w["large"] for ws in asked for w in ws) else None
+        parts, strings = [], []
+        for a, ws in zip(offsets.tolist(), asked, strict=False):
+            spans = [(w["large"], a + w["start"], a + w["start"] + w["size"]) for w in ws]
+            parts.append([None if large else data[start : end + length - 1].tobytes() for large, start, end in spans])
+            strings.append([hashes[start:end] if large else None for large, start, end in spans])
+        return [pa.array(parts, pa.list_(pa.binary())), pa.array(strings, pa.list_(pa.list_(pa.int64())))]
 
     # Of equal texts one is enough.
     texts = rows.join(wanted, "text_key").dropDuplicates(["text_key"])
-    parts = scan.map_texts(texts, "text", ["wanted"], "bytes array<binary>", cut, also=["wanted"])
-    return parts.select(F.inline(F.arrays_zip("wanted", "bytes"))).select("wanted.key", "wanted.content", "wanted.n", "bytes")
+    parts = scan.map_texts(texts, "text", ["wanted"], "bytes array<binary>, strings array<array<long>>", cut, also=["wanted"])
+    return parts.select(F.inline(F.arrays_zip("wanted", "bytes", "strings"))).select("wanted.key", "wanted.content", "wanted.n", "bytes", "strings")
+
+
+def _count(stretches: DataFrame) -> DataFrame:
+    """``key``, ``content`` and the repeated ``starts`` of stretches found once, from the hashes of all ``strings``.
+
+    However many stretches share a key, none of them have to meet.
+    """
+    strings = stretches.select("key", "content", "n", F.posexplode("strings").alias("start", "string"))
+    # Written out, so that the join deals both sides anew and can split a string that is everywhere.
+    again = reliable_checkpoint(strings.groupBy("key", "string").agg(F.sum("n").alias("n")).where("n > 1").select("key", "string"))
+    hit = strings.where("n = 1").join(again, ["key", "string"], "left_semi")
+    return hit.groupBy("key", "content").agg(F.collect_list("start").alias("starts"))
 
 
 def _compare(stretches: DataFrame, length: int) -> DataFrame:
@@ -142,13 +170,13 @@ def _compare(stretches: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(run, "key long, content long, starts array<int>")
 
 
-def cut_repeats(documents: DataFrame, carry: list[str], text: str = "text", length: int = LENGTH) -> DataFrame:
+def cut_repeats(documents: DataFrame, carry: list[str], text: str = "text", length: int = LENGTH, large: int = LARGE) -> DataFrame:
     """``carry``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``left`` (the remaining bytes) of every text.
 
     A null text is empty. All occurrences go, the first one included; what is left of
     a text is joined and not looked at again.
     """
-    spans = repeated_strings(documents, text, length)
+    spans = repeated_strings(documents, text, length, large)
     rows = documents.select(*carry, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_body"))
     rows = rows.withColumn("_key", F.xxhash64("_body")).join(spans.withColumnRenamed("text_key", "_key"), "_key", "left")
 

@@ -177,9 +177,29 @@ def test_repeated_strings_match_plain_removal(documents, nothing):
         runs = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         expected.append((doc, len(t), int(gone.sum()), runs, bytearray(b for b, g in zip(t, gone, strict=False) if not g)))
     assert _sorted(repeats.cut_repeats(documents, ["doc_id"]), "*") == sorted(expected, key=repr)
+    assert _sorted(repeats.cut_repeats(documents, ["doc_id"], large=0), "*") == sorted(expected, key=repr)
     assert repeats.cut_repeats(nothing, ["doc_id"]).collect() == []
 
 
+def test_passage_in_many_surroundings_never_meets_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+    footer = "".join(rng.choices("abcdefgh ", k=250))
+    texts = ["".join(rng.choices("abcdefgh ", k=300)) + footer + "".join(rng.choices("abcdefgh ", k=300)) for _ in range(400)]
+    # Two texts share 450 bytes around the footer, the others only the footer.
+    texts[7] = texts[3][:100][::-1] + texts[3][200:650] + texts[7][650:]
+    compared, compare = [], repeats._compare
+
+    def watched(stretches, length):
+        compared.append(stretches.groupBy("key").agg(F.sum(F.length("bytes")).alias("held")).agg(F.max("held")).first()[0] or 0)
+        return compare(stretches, length)
+
+    monkeypatch.setattr(repeats, "_compare", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed for r in repeats.cut_repeats(docs, ["doc_id"], large=50_000).collect() if r.n_removed}
+    assert removed == {3: 450, 7: 450}
+    assert max(compared) <= 50_000
+
+
 def test_merged_transforms_group_equal_prefixes():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 2000).astype(np.uint8)
