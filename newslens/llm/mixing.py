@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newslens.llm.identity import row_id
 from newslens.llm.running import running_sum
 from newslens.session import reliable_checkpoint
 
@@ -96,8 +97,10 @@ def mix_documents(documents: DataFrame, share: float = 1.5, max_repeats: int = 2
 def mixed_corpus(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their columns as they were.
 
-    Rows that share an id and a size are dealt alike.
+    Rows that share an id and a size are dealt alike, as are rows without an id that
+    share source and text.
     """
-    taken = mix_documents(documents, **options).groupBy("doc_id", "size").agg(F.max("copies").alias("copies")).where("copies > 0")
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), word_count("text").alias("size"))
+    own = row_id("doc_id", "source", "text")
+    taken = mix_documents(documents.select(own.alias("doc_id"), "source", "text"), **options).groupBy("doc_id", "size").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = documents.select(F.struct("*").alias("row"), own.alias("doc_id"), word_count("text").alias("size"))
     return rows.join(taken, ["doc_id", "size"]).select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from newslens.llm import scan
 from newslens.llm.components import connected_components
+from newslens.llm.identity import row_id
 from newslens.session import reliable_checkpoint, ship_package
 
 SKETCH = 32
@@ -238,7 +239,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     )
 
 
-def keep_one_of_each(documents: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the least id stays."""
-    gone = near_duplicate_groups(documents, doc_id=doc_id, **options).where("not kept").select(F.col("doc_id").alias(doc_id)).distinct()
-    return documents.join(gone, doc_id, "left_anti").select(*documents.columns)
+def keep_one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents without near duplicates: of each group the one with the least id stays.
+
+    A document without an id stays only where no other of its group has one, and then
+    once. Null, empty and wordless texts all stay.
+    """
+    rows = documents.withColumn("_own", row_id(doc_id, text))
+    found = near_duplicate_groups(rows, doc_id="_own", text=text, **options)
+    gone = reliable_checkpoint(found.where("not kept").select(F.col("doc_id").alias("_own")).distinct())
+    # Equal texts without an id can't be told apart, so one of them is taken first.
+    nameless = F.col(doc_id).isNull() & F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    single = rows.where(~nameless).unionByName(rows.where(nameless).dropDuplicates(["_own"]))
+    return single.join(gone, "_own", "left_anti").select(*documents.columns)

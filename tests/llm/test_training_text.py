@@ -159,6 +159,15 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_one_of_each_stays_of_rows_without_an_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, a + " more"), (4, b), (None, b), (9, b + " more"), (None, c), (7, d), (None, None), (None, " "), (None, " ")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum((r.text or "").startswith("a0") for r in kept) == 1
+    others = [tuple(r) for r in kept if not (r.text or "").startswith("a0")]
+    assert sorted(others, key=repr) == sorted([(4, b), (None, c), (7, d), (None, None), (None, " "), (None, " ")], key=repr)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in components.connected_components(links).collect()}
@@ -278,6 +287,19 @@ def test_mix_meets_targets_and_repeats_itself(spark, documents, nothing):
     assert mixing.mixed_corpus(nothing).collect() == []
 
 
+def test_mix_takes_rows_without_an_id_as_often_as_dealt(spark):
+    rows = [(None if i % 3 else i, f"{i} " + "w " * (i % 5), f"s{i % 4}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    dealt, taken = Counter(), Counter()
+    for r in mixing.mix_documents(docs).collect():
+        dealt[r.source, r.doc_id is None] += r.copies * r.size
+    for r in mixing.mixed_corpus(docs).collect():
+        taken[r.source, r.doc_id is None] += len(r.text.split())
+    for source in ("s0", "s1", "s2", "s3"):
+        assert taken[source, True] > 0
+        assert abs(sum(taken[source, x] - dealt[source, x] for x in (True, False))) <= 10
+
+
 def test_targets_share_out_what_a_full_source_leaves(spark):
     totals = spark.createDataFrame([("a", 10, 3.0), ("b", 1000, 1.0), ("c", 1000, 2.0)], "source string, source_size long, weight double")
     target = {r.source: r.target for r in mixing.fair_targets(totals, 320.0, 2).collect()}
