@@ -3,8 +3,8 @@
 A text is the set of its word shingles, hashed by one function. Its sketch is the
 ``SKETCH`` least hashes. Two sets that are alike to the degree asked for share most
 of their sketches, so inverted lists of some sketch values bring them together:
-with ``NEEDED`` values in common, two sketches also share one of the first
-``SKETCH - NEEDED + 1`` values in any common order. The order puts widespread values
+with n values in common, two sketches also share one of the first
+``SKETCH - n + 1`` values in any common order. The order puts widespread values
 last, so texts that merely share a boilerplate passage don't meet.
 
 All lists in which the same text comes first form one ball. Balls are compared in
@@ -12,13 +12,15 @@ blocks of bounded size: first the sketches, which drop texts without a likely
 partner, then the whole sets of the rest. Only enough links to connect a block's
 groups leave it. Equal sets count as one throughout.
 
-Two sets just at the threshold fail to share ``NEEDED`` sketch values, or to pass the
-estimate, about once in ten million cases. Larger similarity makes it rarer still.
+How many values two sketches must share follows from the similarity asked for: two
+sets just at the threshold share fewer in less than one of ten million cases (``MISSED``).
+Larger similarity makes it rarer still. Sets that fit into a sketch are never missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,8 @@ from newslens.llm.identity import row_id
 from newslens.session import reliable_checkpoint, ship_package
 
 SKETCH = 32
-NEEDED = 15
-LIKELY = 0.5
+#: How often two sets just at the threshold may be missed.
+MISSED = 1e-7
 #: A sketch value in more different texts than this counts as widespread.
 WIDESPREAD = 50
 #: Texts in a block; two blocks at a time are compared.
@@ -62,6 +64,19 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(scan.mix(np.array([scan.mix(shingles.view(np.uint64)).sum()], dtype=np.uint64)).view(np.int64)[0])
 
 
+def _needed(percent: int) -> int:
+    """The number of sketch values that sets with a similarity of ``percent`` have in common, but for ``MISSED`` cases.
+
+    Each of the least values of both sets together is common with that probability.
+    """
+    p, fewer = percent / 100, 0.0
+    for n in range(SKETCH):
+        fewer += comb(SKETCH, n) * p**n * (1 - p) ** (SKETCH - n)
+        if fewer > MISSED:
+            return n
+    return SKETCH
+
+
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.sort(shingles.view(np.uint64))[:SKETCH].view(np.int64)
 
@@ -90,16 +105,17 @@ def _similar(sets: list[np.ndarray], likely: Callable[[np.ndarray, np.ndarray],
     return a, b
 
 
-def _likely_partners(sketches: list[np.ndarray]) -> np.ndarray:
+def _likely_partners(sketches: list[np.ndarray], percent: int) -> np.ndarray:
     """Which texts have a partner whose similarity, estimated from both sketches, may reach the threshold."""
     ordered = [s.view(np.uint64) for s in sketches]
     top = np.array([s[-1] if len(s) == SKETCH else np.uint64(2**64 - 1) for s in ordered])
+    least = _needed(percent) - 1
     # Below the lower of two sketches' ends, both hold all there is.
     below = np.array([np.searchsorted(s, top, side="right") for s in ordered])
 
     def estimate(common: np.ndarray, _: np.ndarray) -> np.ndarray:
         union = np.minimum(below, SKETCH) + np.minimum(below.T, SKETCH) - common
-        return common >= LIKELY * union
+        return SKETCH * common > least * union
 
     a, b = _similar(sketches, estimate)
     flags = np.zeros(len(sketches), dtype=bool)
@@ -107,22 +123,23 @@ def _likely_partners(sketches: list[np.ndarray]) -> np.ndarray:
     return flags
 
 
-def _blocks(df: DataFrame, value: str, percent: int | None) -> DataFrame:
+def _blocks(df: DataFrame, value: str, percent: int) -> DataFrame:
     """Compare the sets of each block pair.
 
-    Without ``percent``, the rows whose sketch has a likely partner; with it, links
-    (``a``, ``b``) that connect all sets with at least that similarity.
+    Of the column ``sketch``, the rows that have a likely partner; of whole sets, links
+    (``a``, ``b``) that connect all with a similarity of at least ``percent``.
     """
     ship_package(df.sparkSession)
     keys = ["ball", "i", "j"]
-    schema = "ball long, i int, j int, node long" if percent is None else "a long, b long"
+    sketched = value == "sketch"
+    schema = "ball long, i int, j int, node long" if sketched else "a long, b long"
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         # A text of block i = j comes once for each; a set is compared once.
         nodes, first = np.unique(rows.column("node").to_numpy(), return_index=True)
         sets = [np.asarray(x, dtype=np.int64) for x in rows.column(value).take(pa.array(first)).to_numpy()]
-        if percent is None:
-            kept = np.flatnonzero(_likely_partners(sets)) if len(sets) > 1 else []
+        if sketched:
+            kept = np.flatnonzero(_likely_partners(sets, percent)) if len(sets) > 1 else []
             return rows.select([*keys, "node"]).take(pa.array(first[kept], pa.int64()))
         a, b = _similar(sets, lambda common, n: 100 * common >= percent * (n[:, None] + n - common)) if len(sets) > 1 else ([], [])
         a, b = _forest(len(sets), a, b)
@@ -178,13 +195,14 @@ def _forest(n: int, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]
     return kept
 
 
-def _postings(sets: DataFrame) -> DataFrame:
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``value`` of the sketch values that stand in the inverted lists."""
     values = sets.select("node", F.explode("sketch").alias("value"))
     common = values.groupBy("value").count().where(F.col("count") > WIDESPREAD).select("value", F.lit(True).alias("common"))
     marked = values.join(common, "value", "left").select("node", F.struct(F.coalesce("common", F.lit(False)).alias("common"), "value").alias("v"))
     size = F.size("all")
-    needed = F.least(F.lit(NEEDED), F.ceil(size * 0.85)).cast("int")
+    # In whole numbers: a set that fits into its sketch shares at least this part of it, rounded up.
+    needed = F.least(F.lit(_needed(percent)), F.floor((size * percent + 99) / 100)).cast("int")
     ordered = marked.groupBy("node").agg(F.sort_array(F.collect_list("v")).alias("all"))
     return ordered.select("node", F.explode(F.slice("all", F.lit(1), size - needed + 1)).alias("v")).select("node", "v.value")
 
@@ -221,7 +239,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     scanned = reliable_checkpoint(scan.map_texts(rows, "text", ["doc_id"], "n_shingles long, node long, sketch array<long>", sketches))
     sets = scanned.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     sets = reliable_checkpoint(sets)
-    compared = _blocks(_balls(_postings(sets)).join(sets.select("node", "sketch"), "node"), "sketch", None)
+    compared = _blocks(_balls(_postings(sets, percent)).join(sets.select("node", "sketch"), "node"), "sketch", percent)
     compared = reliable_checkpoint(compared)
     wanted = compared.select("node").distinct().join(sets.select("node", "doc_id"), "node")
     wanted_rows = rows.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -152,6 +152,27 @@ def test_near_duplicate_groups_match_all_pairs(documents, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).collect() == []
 
 
+def test_short_texts_just_at_the_threshold_are_linked(spark):
+    rows = []
+    for i in range(120):
+        words = [f"{i}w{j}" for j in range(9)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:8]))]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert _sorted(groups.where("not kept"), "doc_id", "component_id") == sorted(((2 * i + 1, 2 * i) for i in range(120)), key=repr)
+
+
+def test_sketches_of_sets_at_the_threshold_pass():
+    # Of a set and a part of it, just as many sketch values are common as stand in both.
+    rng = np.random.default_rng(4)
+    for percent in (80, 85, 90):
+        common = rng.binomial(near_duplicates.SKETCH, percent / 100, 3_000_000).min()
+        values = np.arange(2 * near_duplicates.SKETCH)
+        whole = values[: near_duplicates.SKETCH]
+        part = np.concatenate([whole[:common], values[near_duplicates.SKETCH :]])[: near_duplicates.SKETCH]
+        assert near_duplicates._needed(percent) <= common
+        assert near_duplicates._likely_partners([whole, part], percent).all()
+
+
 def test_large_group_of_near_copies_is_one_component(spark):
     words = [f"w{i}" for i in range(300)]
     texts = [" ".join([*words[:i % 280], "changed", *words[i % 280 + 1 :], f"end{i}"]) for i in range(900)]
