@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from newslens.llm import (
     decontaminate,
+    merkle,
     mixing,
     near_duplicates,
+    nearest_vectors,
     packing,
+    phrases,
     quality,
     repeats,
     token_counts,
@@ -109,3 +112,31 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_path(spark, "warc")
     archives = warc.write_archives(warc.with_revisits(_table(spark, sf_dir, "pages")), f"{folder}/streams")
     return warc.read_pages(warc.normalise(archives, f"{folder}/members"))
+
+
+def nearest_vectors_of_queries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_vectors.top_inner_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best, by language."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"))
+
+
+#: The columns of a document that its digest covers, in order.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digest and proof of every document, and whether a copy with a fifth of the texts altered still agrees with the root."""
+    documents = _table(spark, sf_dir, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", phrases.UPPER, phrases.LOWER)).otherwise(F.col("text"))
+    received = [altered if c == "text" else F.col(c) for c in MANIFEST_FIELDS]
+    leaves = documents.select("doc_id", "source", merkle.leaf([F.col(c) for c in MANIFEST_FIELDS]).alias("leaf"), merkle.leaf(received).alias("received"))
+    proved = merkle.prove(leaves, "source", ["doc_id"]).withColumn("folded_root", merkle.fold(F.col("received"), F.col("steps")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
