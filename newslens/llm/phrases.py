@@ -11,16 +11,25 @@ occurs outside the longer phrase, so only pairs at junctions remain to be judged
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslens.session import scratch_path
+from newslens.llm import scan
+from newslens.session import scratch_path, ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
-BETWEEN_WORDS = r"[\x20\x09]+"
+PIECE_END = scan.byte_class(b".,;:!?\n\x0b\x0c\r")
+IN_WORD = ~(PIECE_END | scan.byte_class(b" \t"))
+LOWERED = np.arange(256, dtype=np.uint8)
+LOWERED[65:91] += 32
 #: Tasks over which a language's phrases are ranked before the best of each meet.
 BUCKETS = 64
+#: Bits of the table that tells rare pairs; with more pairs than bits fewer are told, but no count changes.
+PAIR_BITS = 1 << 27
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -29,18 +38,86 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def edges(documents: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+class _Words:
+    """The words of a slice of texts, and which of them have the next one in their piece."""
+
+    def __init__(self, texts: pa.Array):
+        self.scan = s = scan.Scan(texts, IN_WORD, lower=True)
+        piece = np.cumsum(PIECE_END[s.data])[s.starts]
+        self.goes_on = np.append((piece[1:] == piece[:-1]) & (s.doc[1:] == s.doc[:-1]), False)[: len(piece)]
+        words = s.word_hashes()
+        self.pairs = scan.mix(words * np.uint64(3) + np.append(words[1:], np.uint64(0))[: len(words)])
+
+    def dictionary(self) -> tuple[np.ndarray, pa.Array]:
+        """A number for each word, and the words by number, in lower case."""
+        s = self.scan
+        data = LOWERED[s.data[IN_WORD[s.data]]]
+        ends = np.concatenate([[0], np.cumsum(s.ends - s.starts)]).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_string(), len(s.starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+        return words.indices.to_numpy().astype(np.int64), words.dictionary.cast(pa.string())
+
+
+def _by_slice(documents: DataFrame, columns: list[Column], fields: str, count: Callable[..., list]) -> DataFrame:
+    """Rows that ``count`` makes of each slice of texts, whose column comes first."""
+    ship_package(documents.sparkSession)
+    names = [f.split()[0] for f in fields.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in scan.text_slices(batch.column(0)):
+                yield pa.RecordBatch.from_arrays(count(*[c.slice(a, b - a) for c in batch.columns]), names=names)
+
+    return documents.select(*columns).mapInArrow(run, fields)
+
+
+def maybe_frequent(documents: DataFrame, text: str, least: int) -> np.ndarray:
+    """Bits set for the hashes of all word pairs found ``least`` times, and of few others."""
+
+    def count(texts: pa.Array) -> list:
+        words = _Words(texts)
+        pairs, n = np.unique(words.pairs[words.goes_on], return_counts=True)
+        return [pa.array(pairs.view(np.int64)), pa.array(n)]
+
+    counts = _by_slice(documents, [F.col(text).cast("string").alias("text")], "pair long, n long", count)
+    frequent = counts.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    slot = F.pmod("pair", F.lit(PAIR_BITS))
+    bits = frequent.groupBy(F.floor(slot / 8).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod(pair, {PAIR_BITS}) % 8 as int))")).alias("bits")).toArrow()
+    table = np.zeros(PAIR_BITS // 8, dtype=np.uint8)
+    table[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
+    return table
+
+
+def edges(documents: DataFrame, text: str = "text", lang: str = "lang", least: int = 1) -> DataFrame:
     """``lang``, words ``x``, ``y``, ``z`` and ``n``: how often they stand in a row.
 
-    Each occurrence of a word begins one edge; ``y`` and ``z`` are null where its piece ends first.
+    Each occurrence of a word begins one edge. ``y`` and ``z`` are null where the piece
+    ends first, and may be where a pair is found fewer than ``least`` times: most
+    triples of a corpus are unique, and needn't be told apart if their pairs are rare.
     """
-    lowered = F.translate(F.col(text).cast("string"), UPPER, LOWER)
-    pieces = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.explode(F.split(lowered, PIECE_END)).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", BETWEEN_WORDS), lambda w: w != "").alias("x")).where(F.size("x") > 0)
-    # Written as columns, so that the arrays are made once per piece.
-    shifted = words.withColumns({"y": F.slice("x", 2, F.size("x")), "z": F.slice("x", 3, F.size("x"))})
-    grams = shifted.select("lang", F.inline(F.arrays_zip("x", "y", "z")))
-    return grams.groupBy("lang", "x", "y", "z").agg(F.count(F.lit(1)).alias("n"))
+    frequent = maybe_frequent(documents, text, least)
+
+    def count(texts: pa.Array, langs: pa.Array) -> list:
+        words = _Words(texts)
+        slot = (words.pairs % np.uint64(PAIR_BITS)).astype(np.int64)
+        two = words.goes_on & ((frequent[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
+        three = two & np.append(two[1:], False)[: len(two)]
+        number, dictionary = words.dictionary()
+        following = np.concatenate([number, [0, 0]])
+        size = len(dictionary) + 1
+        langs = langs.dictionary_encode()
+        lang = langs.indices.to_numpy()[words.scan.doc].astype(np.int64)
+        x_y = (lang * size + number) * size + np.where(two, following[1:-1] + 1, 0)
+        pairs, which = np.unique(x_y, return_inverse=True)
+        grams, n = np.unique(which * size + np.where(three, following[2:] + 1, 0), return_counts=True)
+        first, z = np.divmod(grams, size)
+        rest, y = np.divmod(pairs[first], size)
+        lang, x = np.divmod(rest, size)
+        y, z = (dictionary.take(pa.array(np.maximum(w - 1, 0), mask=w == 0)) for w in (y, z))
+        return [langs.dictionary.take(pa.array(lang)), dictionary.take(pa.array(x)), y, z, pa.array(n)]
+
+    columns = [F.col(text).cast("string").alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang")]
+    grams = _by_slice(documents, columns, "lang string, x string, y string, z string, n long", count)
+    return grams.groupBy("lang", "x", "y", "z").agg(F.sum("n").alias("n"))
 
 
 def flows(edges: DataFrame, least: int) -> DataFrame:
@@ -94,7 +171,7 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", l
     copied text. Ties go to the more frequent phrase, then to the first in byte order. Null
     texts are empty; rows without a language form the language ``und``.
     """
-    graph = _written(edges(documents, text, lang), "edges")
+    graph = _written(edges(documents, text, lang, least), "edges")
     words = graph.groupBy("lang", F.col("x").alias("w")).agg(F.sum("n").alias("f"))
     sizes = graph.groupBy("lang").agg(F.sum("n").alias("n"))
     words = _written(words.where(F.col("f") >= least), "words")
