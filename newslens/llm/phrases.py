@@ -28,8 +28,8 @@ LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[65:91] += 32
 #: Tasks over which a language's phrases are ranked before the best of each meet.
 BUCKETS = 64
-#: Bits of the table that tells rare pairs; with more pairs than bits fewer are told, but no count changes.
-PAIR_BITS = 1 << 27
+#: Bits of a table that tells rare phrases; with more phrases than bits fewer are told, but no count changes.
+BITS = 1 << 27
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -38,6 +38,16 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _next(values: np.ndarray) -> np.ndarray:
+    """The value behind each one, and zero behind the last."""
+    return np.append(values[1:], values.dtype.type(0))[: len(values)]
+
+
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes % np.uint64(BITS)
+    return ((bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1)).astype(bool)
+
+
 class _Words:
     """The words of a slice of texts, and which of them have the next one in their piece."""
 
@@ -46,7 +56,12 @@ class _Words:
         piece = np.cumsum(PIECE_END[s.data])[s.starts]
         self.goes_on = np.append((piece[1:] == piece[:-1]) & (s.doc[1:] == s.doc[:-1]), False)[: len(piece)]
         words = s.word_hashes()
-        self.pairs = scan.mix(words * np.uint64(3) + np.append(words[1:], np.uint64(0))[: len(words)])
+        #: Hashes of the two and three words that begin at each word.
+        self.pairs = scan.mix(words * np.uint64(3) + _next(words))
+        self.triples = scan.mix(self.pairs * np.uint64(3) + _next(self.pairs))
+
+    def frequent_pairs(self, bits: np.ndarray) -> np.ndarray:
+        return self.goes_on & _marked(bits, self.pairs)
 
     def dictionary(self) -> tuple[np.ndarray, pa.Array]:
         """A number for each word, and the words by number, in lower case."""
@@ -70,20 +85,19 @@ def _by_slice(documents: DataFrame, columns: list[Column], fields: str, count: C
     return documents.select(*columns).mapInArrow(run, fields)
 
 
-def maybe_frequent(documents: DataFrame, text: str, least: int) -> np.ndarray:
-    """Bits set for the hashes of all word pairs found ``least`` times, and of few others."""
+def maybe_frequent(documents: DataFrame, text: str, least: int, hashes: Callable[[_Words], np.ndarray]) -> np.ndarray:
+    """Bits set for all ``hashes`` of phrases found ``least`` times, and for few others."""
 
     def count(texts: pa.Array) -> list:
-        words = _Words(texts)
-        pairs, n = np.unique(words.pairs[words.goes_on], return_counts=True)
-        return [pa.array(pairs.view(np.int64)), pa.array(n)]
-
-    counts = _by_slice(documents, [F.col(text).cast("string").alias("text")], "pair long, n long", count)
-    frequent = counts.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.pmod("pair", F.lit(PAIR_BITS))
-    bits = frequent.groupBy(F.floor(slot / 8).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod(pair, {PAIR_BITS}) % 8 as int))")).alias("bits")).toArrow()
-    table = np.zeros(PAIR_BITS // 8, dtype=np.uint8)
-    table[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
+        found, n = np.unique(hashes(_Words(texts)), return_counts=True)
+        return [pa.array(found.view(np.int64)), pa.array(n)]
+
+    counts = _by_slice(documents, [F.col(text).cast("string").alias("text")], "phrase long, n long", count)
+    frequent = counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    slot = frequent.select(F.pmod("phrase", F.lit(BITS)).alias("slot"))
+    bits = slot.groupBy(F.floor(F.col("slot") / 64).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
+    table = np.zeros(BITS // 64, dtype=np.uint64)
+    table[bits.column("at").to_numpy()] = bits.column("bits").to_numpy().view(np.uint64)
     return table
 
 
@@ -91,26 +105,30 @@ def edges(documents: DataFrame, text: str = "text", lang: str = "lang", least: i
     """``lang``, words ``x``, ``y``, ``z`` and ``n``: how often they stand in a row.
 
     Each occurrence of a word begins one edge. ``y`` and ``z`` are null where the piece
-    ends first, and may be where a pair is found fewer than ``least`` times: most
-    triples of a corpus are unique, and needn't be told apart if their pairs are rare.
+    ends first, and mostly where the words up to there are found fewer than ``least`` times
+    in a row: most triples of a corpus are unique, and only their words still count.
     """
-    frequent = maybe_frequent(documents, text, least)
+    pairs = maybe_frequent(documents, text, least, lambda words: words.pairs[words.goes_on])
+
+    def candidates(words: _Words) -> np.ndarray:
+        two = words.frequent_pairs(pairs)
+        return two & _next(two)
+
+    triples = maybe_frequent(documents, text, least, lambda words: words.triples[candidates(words)])
 
     def count(texts: pa.Array, langs: pa.Array) -> list:
         words = _Words(texts)
-        slot = (words.pairs % np.uint64(PAIR_BITS)).astype(np.int64)
-        two = words.goes_on & ((frequent[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
-        three = two & np.append(two[1:], False)[: len(two)]
+        two, three = words.frequent_pairs(pairs), candidates(words) & _marked(triples, words.triples)
         number, dictionary = words.dictionary()
         following = np.concatenate([number, [0, 0]])
         size = len(dictionary) + 1
         langs = langs.dictionary_encode()
         lang = langs.indices.to_numpy()[words.scan.doc].astype(np.int64)
         x_y = (lang * size + number) * size + np.where(two, following[1:-1] + 1, 0)
-        pairs, which = np.unique(x_y, return_inverse=True)
+        begun, which = np.unique(x_y, return_inverse=True)
         grams, n = np.unique(which * size + np.where(three, following[2:] + 1, 0), return_counts=True)
         first, z = np.divmod(grams, size)
-        rest, y = np.divmod(pairs[first], size)
+        rest, y = np.divmod(begun[first], size)
         lang, x = np.divmod(rest, size)
         y, z = (dictionary.take(pa.array(np.maximum(w - 1, 0), mask=w == 0)) for w in (y, z))
         return [langs.dictionary.take(pa.array(lang)), dictionary.take(pa.array(x)), y, z, pa.array(n)]
