@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from newslens.operators import keywords as K
 from newslens.operators import vectorize as B
 from newslens.operators.corpus import assign_slices, dated_articles
+from newslens.operators.period_graph import merged_graphs, settled_textrank
 from newslens.operators.rank import ordered_index
-from newslens.operators.text import token_lists
+from newslens.operators.text import article_lang, token_lists
 from newslens.plans import sql_parts as sql
 from newslens.plans.text import unique_articles
 from newslens.session import reliable_checkpoint, scratch_path
@@ -78,6 +79,15 @@ def topic_keyword_candidates_by_slice(spark: SparkSession, root: str) -> DataFra
     )
 
 
+def period_keyword_graph(spark: SparkSession, root: str, window: int = 4) -> DataFrame:
+    """TextRank score of every noun of a time slice, over one word graph of all its articles in a language."""
+    dated = dated_articles(read_table(spark, root, "news_articles")).where(F.col("day").isNotNull())
+    placed = article_lang(assign_slices(dated, read_table(spark, root, "time_slices")), read_table(spark, root, "news_outlets"))
+    by = ["slice_id", "lang"]
+    edges, nodes = merged_graphs(candidates(spark, root), placed, by, window)
+    return settled_textrank(edges, nodes, by).select(*by, "word", "articles", "score")
+
+
 def article_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_lists(unique_articles(spark, root), "article_id", "body")
 
