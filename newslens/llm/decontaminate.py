@@ -73,17 +73,18 @@ def find_passages(
     A null text has no words. A large benchmark is searched in blocks, one pass
     over the texts for each. Items without an id still hit words but aren't named.
     """
-    kept = F.struct(*carry).alias("_row")
-    out = documents.select(kept, F.col(text).alias("_body"), F.lit(0).cast("long").alias("n_words"),
+    names = {c: f"_{i}" for i, c in enumerate(dict.fromkeys([*carry, text]))}
+    own, body = list(names.values()), names[text]
+    out = documents.select(*[F.col(c).alias(n) for c, n in names.items()], F.lit(0).cast("long").alias("n_words"),
                            F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"))
     for block in _blocks(benchmark, item, item_text, width):
         found = scan.map_texts(
-            out, "_body", ["_row", "_body", "hit_words", "items"], "n_words long, _hit array<int>, _items array<string>",
+            out, body, [*own, "hit_words", "items"], "n_words long, _hit array<int>, _items array<string>",
             lambda texts, block=block: _search(texts, block),
         )
-        out = found.select("_row", "_body", "n_words", F.array_union("hit_words", "_hit").alias("hit_words"),
+        out = found.select(*own, "n_words", F.array_union("hit_words", "_hit").alias("hit_words"),
                            F.array_union("items", "_items").alias("items"))
-    return out.select("_row.*", "n_words", "hit_words", "items")
+    return out.select(*[F.col(names[c]).alias(c) for c in carry], "n_words", "hit_words", "items")
 
 
 def _search(texts: pa.Array, block: Phrases) -> list:
@@ -145,8 +146,10 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, text: str = "tex
 
     Texts without a passage stay as they are. A document of which no word is left goes.
     """
-    rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("body"))
-    found = find_passages(rows, benchmark, ["row", "body"], "body", **options)
+    names = {c: f"d{i}" for i, c in enumerate(documents.columns)}
+    body = names[text]
+    found = find_passages(documents.toDF(*names.values()), benchmark, list(names.values()), body, **options)
     left = found.where((F.size("hit_words") == 0) | (F.size("hit_words") < F.col("n_words")))
-    clean = scan.map_texts(left, "body", ["row"], "clean string", cut_words, also=["hit_words"])
-    return clean.select(*[F.col("clean").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns])
+    others = [n for n in names.values() if n != body]
+    clean = scan.map_texts(left, body, others, "clean string", cut_words, also=["hit_words"])
+    return clean.select(*[F.col("clean" if n == body else n).alias(c) for c, n in names.items()])

@@ -103,7 +103,10 @@ def judge(measured: DataFrame, host: str, verdicts: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
     """The documents that pass, with their columns as they were."""
-    rows = documents.select(F.struct("*").alias("row"), F.col(host).alias("origin"), F.col(text).alias("body"))
-    judged = measure(rows, ["origin"], "body").withColumn("failed", fails())
-    verdicts = host_verdicts(judged, "origin", "failed")
-    return judge(measure(rows, ["row", "origin"], "body"), "origin", verdicts).where("kept").select("row.*")
+    # Neutral names, so that no column of the documents clashes with a measure.
+    names = {c: f"_{i}" for i, c in enumerate(documents.columns)}
+    rows, host, text = documents.toDF(*names.values()), names[host], names[text]
+    judged = measure(rows, [host], text).withColumn("failed", fails())
+    verdicts = host_verdicts(judged, host, "failed")
+    kept = judge(measure(rows, rows.columns, text), host, verdicts).where("kept")
+    return kept.select(*[F.col(own).alias(c) for c, own in names.items()])

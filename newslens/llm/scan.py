@@ -193,19 +193,28 @@ def map_texts(
 
     ``scan`` takes an Arrow array of texts, and one of each column in ``also``, and
     returns one array per field.
-    ``fields`` is a DDL string. Rows keep their number; none is dropped.
+    ``fields`` is a DDL string. Rows keep their number; none is dropped. What is both
+    carried and scanned is sent to Python once.
     """
     ship_package(df.sparkSession)
-    inputs = [F.col(text).cast("string").alias("_text"), *[F.col(c).alias(f"_also{i}") for i, c in enumerate(also)]]
-    source, n_inputs = df.select(*carry, *inputs), len(inputs)
-    schema = T.StructType([*source.schema.fields[: -len(inputs)], *T.StructType.fromDDL(fields).fields])
-    names = schema.fieldNames()
+    sent = list(carry)
+    inputs = []
+    for column in (text, *also):
+        if column not in sent or column == text and df.schema[column].dataType != T.StringType():
+            sent.append(column)
+            inputs.append(len(sent) - 1)
+        else:
+            inputs.append(sent.index(column))
+    cast = [F.col(c).cast("string").alias(f"_in{i}") if c == text else F.col(c).alias(f"_in{i}") for i, c in enumerate(sent) if i >= len(carry)]
+    source = df.select(*carry, *cast)
+    schema = T.StructType([*source.schema.fields[: len(carry)], *T.StructType.fromDDL(fields).fields])
+    names, n_kept = schema.fieldNames(), len(carry)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_slices(batch.column(batch.num_columns - n_inputs)):
+            for a, b in text_slices(batch.column(inputs[0])):
                 columns = [c.slice(a, b - a) for c in batch.columns]
-                kept, given = columns[: -n_inputs], columns[-n_inputs :]
+                kept, given = columns[:n_kept], [columns[i] for i in inputs]
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in scan(*given)]
                 yield pa.RecordBatch.from_arrays([*kept, *made], names=names)
 
