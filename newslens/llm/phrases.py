@@ -30,6 +30,8 @@ LOWERED[65:91] += 32
 BUCKETS = 64
 #: Bits of a table that tells rare phrases; with more phrases than bits fewer are told, but no count changes.
 BITS = 1 << 27
+#: Phrases are counted by so much of their hash, which takes less room than all of it.
+COUNTED = np.uint64((1 << 40) - 1)
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -55,7 +57,7 @@ class _Words:
         self.scan = s = scan.Scan(texts, IN_WORD, lower=True)
         piece = np.cumsum(PIECE_END[s.data])[s.starts]
         self.goes_on = np.append((piece[1:] == piece[:-1]) & (s.doc[1:] == s.doc[:-1]), False)[: len(piece)]
-        words = s.word_hashes()
+        self.words = words = s.word_hashes()
         #: Hashes of the two and three words that begin at each word.
         self.pairs = scan.mix(words * np.uint64(3) + _next(words))
         self.triples = scan.mix(self.pairs * np.uint64(3) + _next(self.pairs))
@@ -81,6 +83,7 @@ def _by_slice(documents: DataFrame, columns: list[Column], fields: str, count: C
         for batch in batches:
             for a, b in scan.text_slices(batch.column(0)):
                 yield pa.RecordBatch.from_arrays(count(*[c.slice(a, b - a) for c in batch.columns]), names=names)
+            pa.default_memory_pool().release_unused()
 
     return documents.select(*columns).mapInArrow(run, fields)
 
@@ -89,7 +92,7 @@ def maybe_frequent(documents: DataFrame, text: str, least: int, hashes: Callable
     """Bits set for all ``hashes`` of phrases found ``least`` times, and for few others."""
 
     def count(texts: pa.Array) -> list:
-        found, n = np.unique(hashes(_Words(texts)), return_counts=True)
+        found, n = np.unique(hashes(_Words(texts)) & COUNTED, return_counts=True)
         return [pa.array(found.view(np.int64)), pa.array(n)]
 
     counts = _by_slice(documents, [F.col(text).cast("string").alias("text")], "phrase long, n long", count)
@@ -105,10 +108,11 @@ def edges(documents: DataFrame, text: str = "text", lang: str = "lang", least: i
     """``lang``, words ``x``, ``y``, ``z`` and ``n``: how often they stand in a row.
 
     Each occurrence of a word begins one edge. ``y`` and ``z`` are null where the piece
-    ends first, and mostly where the words up to there are found fewer than ``least`` times
-    in a row: most triples of a corpus are unique, and only their words still count.
+    ends first. All three are mostly null from where on the words up to there are found
+    fewer than ``least`` times in a row: most triples of a corpus are unique, and
+    needn't be told apart.
     """
-    pairs = maybe_frequent(documents, text, least, lambda words: words.pairs[words.goes_on])
+    pairs = maybe_frequent(documents, text, least, lambda words: np.concatenate([words.words, words.pairs[words.goes_on]]))
 
     def candidates(words: _Words) -> np.ndarray:
         two = words.frequent_pairs(pairs)
@@ -118,20 +122,22 @@ def edges(documents: DataFrame, text: str = "text", lang: str = "lang", least: i
 
     def count(texts: pa.Array, langs: pa.Array) -> list:
         words = _Words(texts)
-        two, three = words.frequent_pairs(pairs), candidates(words) & _marked(triples, words.triples)
+        one = _marked(pairs, words.words)
+        two = one & words.frequent_pairs(pairs)
+        three = two & candidates(words) & _marked(triples, words.triples)
         number, dictionary = words.dictionary()
         following = np.concatenate([number, [0, 0]])
         size = len(dictionary) + 1
         langs = langs.dictionary_encode()
         lang = langs.indices.to_numpy()[words.scan.doc].astype(np.int64)
-        x_y = (lang * size + number) * size + np.where(two, following[1:-1] + 1, 0)
+        x_y = (lang * size + np.where(one, number + 1, 0)) * size + np.where(two, following[1:-1] + 1, 0)
         begun, which = np.unique(x_y, return_inverse=True)
         grams, n = np.unique(which * size + np.where(three, following[2:] + 1, 0), return_counts=True)
         first, z = np.divmod(grams, size)
         rest, y = np.divmod(begun[first], size)
         lang, x = np.divmod(rest, size)
-        y, z = (dictionary.take(pa.array(np.maximum(w - 1, 0), mask=w == 0)) for w in (y, z))
-        return [langs.dictionary.take(pa.array(lang)), dictionary.take(pa.array(x)), y, z, pa.array(n)]
+        taken = [dictionary.take(pa.array(np.maximum(w - 1, 0), mask=w == 0)) for w in (x, y, z)]
+        return [langs.dictionary.take(pa.array(lang)), *taken, pa.array(n)]
 
     columns = [F.col(text).cast("string").alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang")]
     grams = _by_slice(documents, columns, "lang string, x string, y string, z string, n long", count)
@@ -192,7 +198,7 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", l
     graph = _written(edges(documents, text, lang, least), "edges")
     words = graph.groupBy("lang", F.col("x").alias("w")).agg(F.sum("n").alias("f"))
     sizes = graph.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = _written(words.where(F.col("f") >= least), "words")
+    words = _written(words.where((F.col("f") >= least) & F.col("w").isNotNull()), "words")
     nodes = flows(graph, least)
     for word, count in (("x", "fx"), ("y", "fy")):
         nodes = nodes.join(words.select("lang", F.col("w").alias(word), F.col("f").alias(count)), ["lang", word])

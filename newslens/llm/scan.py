@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from newslens.session import ship_package
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 
 def byte_class(spec: bytes) -> np.ndarray:
@@ -217,5 +217,7 @@ def map_texts(
                 kept, given = columns[:n_kept], [columns[i] for i in inputs]
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in scan(*given)]
                 yield pa.RecordBatch.from_arrays([*kept, *made], names=names)
+            # Workers wait between tasks, and would hold on to what a batch took.
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
