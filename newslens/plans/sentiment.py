@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newslens.functions import terms
+from newslens.functions import terms, url_category
 from newslens.operators import class_bayes as B
 from newslens.operators import entities as E
 from newslens.operators.corpus import outlet_slug, unique_rows
@@ -64,6 +64,27 @@ def entity_tone_by_outlet(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def comment_climate(spark: SparkSession, root: str) -> DataFrame:
+    """How many comments the articles of each outlet and category draw, and the shares of toxic and of negative ones.
+
+    Comments are counted per article first, so an article with very many is one row when outlets are looked up.
+    """
+    comments = unique_rows(read_table(spark, root, "article_comments"), "comment_id").select("comment_id", "article_id", "toxicity")
+    rated = comments.join(sentiment_scores(spark, root).select("comment_id", "label"), "comment_id", "left")
+    counts = rated.groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if(F.col("toxicity") == 1).alias("toxic"),
+        F.count("label").alias("labelled"), F.count_if(F.col("label") == TONES[0]).alias("negative"),
+    )
+    articles = unique_rows(read_table(spark, root, "news_articles"), "article_id")
+    places = articles.select("article_id", outlet_slug("outlet").alias("outlet"), url_category("url").alias("category"))
+    groups = counts.join(places, "article_id", "left").groupBy("outlet", "category")
+    totals = groups.agg(*[F.sum(c).alias(c) for c in ("comments", "toxic", "labelled", "negative")])
+    return totals.select(
+        "outlet", "category", "comments", (F.col("toxic") / F.col("comments")).alias("toxic_share"),
+        F.try_divide("negative", "labelled").alias("negative_share"),
+    )
+
+
 # DuckDB SQL stating the results of the sentiment queries, over the tables as views.
 
 
@@ -120,3 +141,13 @@ overall AS (SELECT entity, avg(p) AS tone FROM rated GROUP BY entity)
 SELECT r.outlet, r.entity, count(*) AS sentences, avg(r.p) AS tone, any_value(o.tone) AS overall_tone
 FROM rated r JOIN overall o ON o.entity = r.entity GROUP BY r.outlet, r.entity
 """
+
+COMMENT_CLIMATE_SQL = f"""
+SELECT a.outlet, a.category, count(*) AS comments, avg(CASE WHEN c.toxicity = 1 THEN 1.0 ELSE 0 END) AS toxic_share,
+    avg(CASE s.label WHEN 'NEGATIVE' THEN 1.0 WHEN 'POSITIVE' THEN 0 END) AS negative_share
+FROM (SELECT DISTINCT comment_id, article_id, toxicity FROM article_comments) c
+LEFT JOIN (SELECT DISTINCT article_id, lower(trim(outlet)) AS outlet, {sql.url_category('url')} AS category FROM news_articles) a
+    ON a.article_id = c.article_id
+LEFT JOIN ({SENTIMENT_SCORES_SQL}) s ON s.comment_id = c.comment_id
+GROUP BY a.outlet, a.category
+"""
