@@ -80,4 +80,4 @@ def topic_prevalence(doc_topics: DataFrame, doc_slices: DataFrame, key: str = "a
 
 def label_topics(topics: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach ``name`` from a (topic, name) table; unnamed topics keep a null name."""
-    return topics.join(F.broadcast(labels.select("topic", "name")), "topic", "left")
+    return topics.join(labels.select("topic", "name"), "topic", "left")

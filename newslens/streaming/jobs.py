@@ -78,7 +78,8 @@ def count_outlet_days(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch owns one folder, so a replayed batch overwrites itself.
-        batch = batch.dropDuplicates(["article_id"])
+        # An article crawled on time and again late counts as on time, whatever the order of its rows.
+        batch = batch.dropDuplicates(["article_id", "on_time"])
         batch.where("on_time").select("outlet", "day", "article_id").write.mode("overwrite").parquet(f"{out}/keys/batch={batch_id}")
         batch.where(~F.col("on_time")).drop("on_time").write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
 

@@ -192,3 +192,18 @@ def test_popularity_falls_back_to_one(spark):
     pop = entity_popularity(names, current).withColumn("log", log_scale("popularity"))
     got = {r.entity: (r.popularity, r.log) for r in pop.collect()}
     assert got["Ana Ruiz"][0] == 30 and got["Luis Mora"] == (1, 0.0)
+
+
+def test_only_ngrams_of_asked_contexts_are_counted(spark):
+    from newslens.operators import ngrams
+
+    # Texts made up for this test: one asked context among a thousand others.
+    rows = [(i, ["of", "the", f"a{i % 3}", f"b{i}", f"c{i}"]) for i in range(1000)]
+    seqs = spark.createDataFrame(rows, "id int, tokens array<string>")
+    asked = spark.createDataFrame([(["of", "the"],), ([None, None],)], "context array<string>")
+    every = ngrams.ngram_counts(seqs)
+    some = ngrams.ngram_counts(seqs, contexts=asked)
+    kept = {(tuple(r.context), r.word): r["count"] for r in some.collect()}
+    assert {k: v for k, v in kept.items() if k[0] == ("of", "the")} == {(("of", "the"), f"a{i}"): n for i, n in ((0, 334), (1, 333), (2, 333))}
+    assert kept[(None, None), "of"] == 1000
+    assert len(kept) < 20 < every.count()

@@ -1,5 +1,6 @@
 """Streams stopped and restarted on the same checkpoint end with the one-shot result."""
 
+import datetime as dt
 import os
 
 from newslens.operators.corpus import outlet_slug
@@ -49,3 +50,16 @@ def test_article_ingest_restart_matches_unique_articles(spark, data_dir, tmp_pat
     got = jobs.read_article_table(spark, table)
     assert got.count() == got.select("article_id").distinct().count()
     assert _rows(got) == _rows(expected)
+
+
+def test_an_article_crawled_on_time_and_again_late_counts_once(spark, tmp_path):
+    # One row of each kind, made up for this test.
+    crawls = [(1, dt.datetime(2020, 1, 3)), (1, dt.datetime(2020, 6, 1)), (2, dt.datetime(2020, 6, 1))]
+    columns = "article_id bigint, outlet string, published string, crawled_at timestamp_ntz"
+    rows = spark.createDataFrame([(i, "diario", "2020-01-02 10:00:00", at) for i, at in crawls], columns).coalesce(1)
+    for number, ordered in enumerate((rows.orderBy("crawled_at"), rows.orderBy("crawled_at", ascending=False))):
+        feed, out, ckpt = (str(tmp_path / f"{x}{number}") for x in ("feed", "out", "ckpt"))
+        ordered.write.parquet(feed)
+        jobs.count_outlet_days(spark, feed, out, ckpt).awaitTermination()
+        assert [tuple(r) for r in jobs.read_outlet_day_counts(spark, out).collect()] == [("diario", dt.date(2020, 1, 2), 1)]
+        assert sorted(r.article_id for r in spark.read.parquet(f"{out}/late").collect()) == [1, 2]
