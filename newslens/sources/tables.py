@@ -33,6 +33,7 @@ SCHEMA_DDL: dict[str, str] = {
     ),
     "word_vectors": "word string, vector array<float>",
     "tagged_sentences": "sentence_id bigint, lang string, split string, tokens array<string>, tags array<string>, entities array<string>",
+    "translation_pairs": "pair_id bigint, es string, en string",
     "word_tags": "lang string, word string, tag string",
     "entity_gazetteer": "name string, label string, lang string",
     "time_slices": "slice_id int, label string, start_date date, end_date date",

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "news_articles", "article_comments", "encyclopedia_pages", "pageview_log", "reader_questions",
-    "news_outlets", "word_vectors", "word_tags", "entity_gazetteer", "time_slices", "rated_reviews",
+    "news_outlets", "word_vectors", "word_tags", "entity_gazetteer", "time_slices", "rated_reviews", "translation_pairs",
 )
 
 
