@@ -261,6 +261,24 @@ def test_token_counts_match_the_library(documents, nothing):
     assert token_counts.count_tokens(nothing, ["doc_id"]).collect() == []
 
 
+def test_tokens_of_every_leading_part_match_the_library(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(token_counts.tokenizer_path())
+    # Made-up text with shortened endings, special tokens, accents to compose, odd white space and several scripts.
+    texts = [
+        "They're  unbelievably 'llama-like!<|endoftext|>xyzzy I'LL <|endof", "e\u0301tude\u00a0\u0130I \u0391\u03a3 \u6771\u4eac 1234.5 ''s <|startoftext|><|endoftext|>'s",
+        " lead and trail \n", "", None, "qwrtpsdfghj" * 30,
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = token_counts.character_table(rows, ["doc_id"]).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        expected = [len(library.encode(r.normal_text[:n], add_special_tokens=False).ids) for n in range(len(r.normal_text) + 1)]
+        assert r.prefix_tokens == expected
+        assert expected[-1] == len(library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids)
+
+
 def test_packed_rows_give_back_every_text(documents, nothing):
     unique = documents.where("doc_id is not null").dropDuplicates(["doc_id"]).cache()
     pieces = defaultdict(list)
