@@ -18,27 +18,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.operators.keywords import cooccurrence_pairs, word_graph
-from newslens.session import reliable_checkpoint, scratch_path
+from newslens.operators.keywords import cooccurrence_pairs, word_graph, written_candidates
+from newslens.session import written
 
 #: Rounds between two looks at which graphs have settled.
 ROUNDS = 5
 
 
-def _written(df: DataFrame) -> DataFrame:
-    """``df`` written out and read again: each round is computed once, and a lost executor costs no earlier one."""
-    path = scratch_path(df.sparkSession, "textrank")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def merged_graphs(candidates: DataFrame, articles: DataFrame, by: Sequence[str], window: int = 4) -> tuple[DataFrame, DataFrame]:
     """(edges, nodes) of one graph per group: the articles' own graphs added up.
 
     ``articles`` names the group of each article. Edges are (*by, src, dst, weight) and
     nodes (*by, word, articles); words without a neighbour are nodes too.
     """
-    candidates = reliable_checkpoint(candidates)
+    candidates = written_candidates(candidates)
     groups = articles.select("article_id", *by).distinct()
     words = candidates.select("article_id", F.col("token").alias("word")).distinct().join(groups, "article_id")
     nodes = words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("articles"))
@@ -55,21 +48,21 @@ def settled_textrank(edges: DataFrame, nodes: DataFrame, by: Sequence[str], d: f
     """
     into = edges.groupBy(*by, "dst").agg(F.sum("weight").alias("total"))
     links = edges.join(into, [*by, "dst"]).select(*by, "src", F.col("dst").alias("word"), (d * F.col("weight") / F.col("total")).alias("share"))
-    links = _written(links)
+    links = written(links)
     state = into.select(*by, F.col("dst").alias("word"), F.lit(1.0).alias("score"), F.lit(0.0).alias("earlier"))
     settled, pace, step = [], 1.0, 0
     while True:
         for _ in range(ROUNDS):
             flow = links.join(state.select(*by, "word", "score"), [*by, "word"]).groupBy(*by, F.col("src").alias("word"))
             flow = flow.agg((F.sum(F.col("share") * F.col("score")) + (1 - d)).alias("next"))
-            met = _written(state.join(flow, [*by, "word"]))
+            met = written(state.join(flow, [*by, "word"]))
             onward = pace * (F.col("next") - F.col("earlier")) + F.col("earlier")
             state = met.select(*by, "word", onward.alias("score"), F.col("score").alias("earlier"))
             step += 1
             pace = 2 / (2 - d * d) if step == 1 else 1 / (1 - d * d * pace / 4)
         # One row per graph.
         worst = met.groupBy(*by).agg(F.max(F.abs(F.col("next") - F.col("score"))).alias("worst"))
-        moving = _written(worst.where(F.col("worst") > within * (1 - d)).select(*by))
+        moving = written(worst.where(F.col("worst") > within * (1 - d)).select(*by))
         settled.append(met.join(moving, list(by), "left_anti").select(*by, "word", "score"))
         if moving.isEmpty():
             break
