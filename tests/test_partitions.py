@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.operators import keywords as K
+from newslens.operators import ngrams as G
 from newslens.operators.corpus import TEXT_BYTES, unique_texts
 
 
@@ -33,3 +34,12 @@ def test_textrank_joins_only_its_nodes(spark):
     scores = K.textrank(K.word_graph(K.cooccurrence_pairs(found)), K.candidate_nodes(found), steps=4)
     plan = scores._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_masks_meet_only_the_best_words_of_their_context(spark):
+    model = spark.createDataFrame([(["a", "b"], w, p) for w, p in [("x", 0.5), ("y", 0.2), ("z", 0.1), (None, 0.2)]], "context array<string>, word string, prob double")
+    masks = spark.createDataFrame([(i, ["a", "b"]) for i in range(3)], "question_id long, context array<string>")
+    filled = G.fill_mask(model, masks, "question_id", 2)
+    assert sorted((r.question_id, r.rank, r.word) for r in filled.collect()) == [(i, n, w) for i in range(3) for n, w in [(1, "x"), (2, "y")]]
+    ranking = [x for x in filled._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in x]
+    assert ranking and not any("question_id" in x for x in ranking)
