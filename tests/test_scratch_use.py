@@ -3,6 +3,7 @@
 import pytest
 
 from newslens.operators import keywords as K
+from newslens.operators import ngrams as G
 from newslens.plans import keywords as P
 from newslens.plans import topics
 
@@ -21,3 +22,11 @@ def test_article_graphs_link_numbers_and_score_words(spark, monkeypatch):
     assert kinds == ["bigint"]
     assert sorted(map(tuple, nodes.collect())) == sorted(map(tuple, K.candidate_nodes(found).collect()))
     assert {r[:3]: r.score for r in scores.collect()} == pytest.approx({r[:3]: r.score for r in want.collect()})
+
+
+def test_outlets_are_paired_without_joining_contexts(spark):
+    model = [("x", ["a", None], "u", 0.5), ("x", ["a", None], None, 0.5), ("y", ["a", None], "u", 1.0), ("y", ["b", "c"], "u", 1.0), ("z", ["b", "c"], "v", 1.0)]
+    found = G.outlet_divergence(spark.createDataFrame(model, "outlet string, context array<string>, word string, prob double"))
+    assert not any("context" in line for line in plan(found).splitlines() if "Join " in line)
+    rows = {(r.outlet_a, r.outlet_b): (r.shared, r.jsd) for r in found.collect()}
+    assert rows == {("x", "y"): (1, pytest.approx(0.215762, abs=1e-6)), ("y", "z"): (1, pytest.approx(0.693147, abs=1e-6))}
