@@ -30,3 +30,13 @@ def test_outlets_are_paired_without_joining_contexts(spark):
     assert not any("context" in line for line in plan(found).splitlines() if "Join " in line)
     rows = {(r.outlet_a, r.outlet_b): (r.shared, r.jsd) for r in found.collect()}
     assert rows == {("x", "y"): (1, pytest.approx(0.215762, abs=1e-6)), ("y", "z"): (1, pytest.approx(0.693147, abs=1e-6))}
+
+
+@pytest.mark.parametrize("query", [P.keyword_corpus])
+def test_keywords_are_stored_compressed(spark, data_dir, monkeypatch, query):
+    words = spark.createDataFrame([(i, 1, w, 1.0) for i in range(6) for w in "ab"[: 1 + i % 5]], "article_id long, rank int, word string, score double")
+    stored, write = [], P.written
+    monkeypatch.setattr(P, "top_keywords", lambda *_: words)
+    monkeypatch.setattr(P, "written", lambda df: stored.append(df) or write(df))
+    query(spark, f"{data_dir}/sf0.001")
+    assert len(stored) == 1
