@@ -32,7 +32,7 @@ def test_outlets_are_paired_without_joining_contexts(spark):
     assert rows == {("x", "y"): (1, pytest.approx(0.215762, abs=1e-6)), ("y", "z"): (1, pytest.approx(0.693147, abs=1e-6))}
 
 
-@pytest.mark.parametrize("query", [P.keyword_corpus])
+@pytest.mark.parametrize("query", [P.keyword_corpus, P.topic_keyword_candidates_by_slice])
 def test_keywords_are_stored_compressed(spark, data_dir, monkeypatch, query):
     words = spark.createDataFrame([(i, 1, w, 1.0) for i in range(6) for w in "ab"[: 1 + i % 5]], "article_id long, rank int, word string, score double")
     stored, write = [], P.written
