@@ -40,3 +40,10 @@ def test_keywords_are_stored_compressed(spark, data_dir, monkeypatch, query):
     monkeypatch.setattr(P, "written", lambda df: stored.append(df) or write(df))
     query(spark, f"{data_dir}/sf0.001")
     assert len(stored) == 1
+
+
+def test_topic_models_read_keywords_found_once(spark, data_dir):
+    docs = topics.keyword_docs(spark, f"{data_dir}/sf0.001")
+    assert "Window" not in plan(docs)
+    assert docs.columns == ["article_id", "tokens", "slice_id"]
+    assert docs.count() > 0
