@@ -19,7 +19,7 @@ def test_article_graphs_link_numbers_and_score_words(spark, monkeypatch):
     kinds, graph = [], K.word_graph
     monkeypatch.setattr(K, "word_graph", lambda pairs: kinds.append(dict(pairs.dtypes)["a"]) or graph(pairs))
     scores, nodes = K.article_scores(found)
-    assert kinds == ["bigint"]
+    assert kinds == ["int"]
     assert sorted(map(tuple, nodes.collect())) == sorted(map(tuple, K.candidate_nodes(found).collect()))
     assert {r[:3]: r.score for r in scores.collect()} == pytest.approx({r[:3]: r.score for r in want.collect()})
 
