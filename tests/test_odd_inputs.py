@@ -9,7 +9,7 @@ from newslens.operators import naive_bayes
 from newslens.operators.cnn_training import by_length
 from newslens.operators.corpus import chronological_split
 from newslens.operators.pageviews import delivery_day
-from newslens.operators.textcnn import TextCNN, init_params, pad_batch
+from newslens.operators.textcnn import BATCH_TOKENS, TextCNN, init_params, pad_batch
 from newslens.plans.corpus import frequent_categories
 from newslens.sources import files
 from newslens.sources.tables import SCHEMA_DDL
@@ -96,3 +96,12 @@ def test_an_article_a_month_late_is_kept(spark, tmp_path):
         spark.createDataFrame([row], SCHEMA_DDL["news_articles"]).write.parquet(f"{feed}/part={part}")
         jobs.ingest_articles(spark, f"{feed}/part=*", table, checkpoint).awaitTermination()
     assert sorted(r.article_id for r in jobs.read_article_table(spark, table).collect()) == [1, 2, 3]
+
+
+def test_runs_of_long_texts_hold_fewer_rows():
+    import pandas as pd
+
+    data = pd.DataFrame({"key": range(12), "ids": [[2] * 20000] * 8 + [[2] * 10] * 3 + [[2] * 100000]})
+    runs = list(by_length(data, 64))
+    assert sorted(k for run in runs for k in run.key) == list(range(12))
+    assert all(len(run) == 1 or len(run) * run.ids.map(len).max() <= BATCH_TOKENS for run in runs)
