@@ -35,9 +35,11 @@ def merged_graphs(candidates: DataFrame, articles: DataFrame, by: Sequence[str],
     groups = articles.select("article_id", *by).distinct()
     words = candidates.select("article_id", F.col("token").alias("word")).distinct().join(groups, "article_id")
     nodes = words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("articles"))
-    own = word_graph(cooccurrence_pairs(candidates, window)).select("article_id", "src", "dst", "weight")
-    edges = own.join(groups, "article_id").groupBy(*by, "src", "dst").agg(F.sum("weight").alias("weight"))
-    return edges, nodes
+    # Both ways of a link weigh the same: one is added up and stored, and the other follows from it.
+    own = word_graph(cooccurrence_pairs(candidates, window)).where(F.col("src") <= F.col("dst")).select("article_id", "src", "dst", "weight")
+    links = written(own.join(groups, "article_id").groupBy(*by, "src", "dst").agg(F.sum("weight").alias("weight")))
+    back = links.where(F.col("src") != F.col("dst")).select(*by, F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    return links.unionByName(back), nodes
 
 
 def settled_textrank(edges: DataFrame, nodes: DataFrame, by: Sequence[str], d: float = 0.85, within: float = 5e-4) -> DataFrame:

@@ -59,3 +59,12 @@ def test_no_candidates_give_no_scores(spark):
     candidates = spark.createDataFrame([], "article_id long, sent_id int, pos int, token string")
     articles = spark.createDataFrame([(1, 1)], "article_id long, period int")
     assert settled_textrank(*merged_graphs(candidates, articles, ["period"]), ["period"]).collect() == []
+
+
+def test_graphs_are_added_up_once(spark):
+    rows, periods = _candidates(random.Random(6))
+    candidates = spark.createDataFrame(rows, "article_id long, sent_id int, pos int, token string")
+    edges, _ = merged_graphs(candidates, spark.createDataFrame(periods, "article_id long, period int"), ["period"])
+    assert "Aggregate" not in edges._jdf.queryExecution().optimizedPlan().toString()
+    weights = {(r.period, r.src, r.dst): r.weight for r in edges.collect()}
+    assert len(weights) == edges.count() and all(weights[p, v, u] == n for (p, u, v), n in weights.items())
